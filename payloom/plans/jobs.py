@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.operators import analytics, audit, close, employees, reports
 from payloom.plans.payroll import PayrollPlan
-from payloom.rules import Rules
+from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
-from payloom.rules import KINDS
 
 
 def plan(spark: SparkSession, input_dir: str, **kwargs) -> PayrollPlan:
@@ -212,3 +212,240 @@ def monthly_deductions(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """employee_id, month_start, gross, deductions, net per monthly sheet."""
     return plan(spark, input_dir).monthly_totals
+
+
+def monthly_totals_contiguous(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly totals in the contiguous calendar: every closed week in its closing Thursday's month."""
+    p = plan(spark, input_dir, rules=Rules(calendar="contiguous"))
+    return close.monthly_totals(p.monthly_sheets, p.closed_weeks).join(
+        p.closed_weeks.where(F.col("is_closed")).select("employee_id", "month_start").distinct(),
+        ["employee_id", "month_start"],
+        "left_semi",
+    )
+
+
+def year_to_date_pay(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Year-to-date gross, deductions and net after each closed week."""
+    return close.year_to_date_pay(plan(spark, input_dir).closed_weeks)
+
+
+# Reports -------------------------------------------------------------------------
+
+
+def weekly_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every employee's weekly statements, newest first."""
+    p = plan(spark, input_dir)
+    return reports.weekly_statements(p.closed_weeks, p.earnings)
+
+
+def weekly_earnings_detail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Credit lines of each week with clock times and movement names."""
+    p = plan(spark, input_dir)
+    return reports.weekly_earnings_detail(p.earnings, p.attendance, p.catalog)
+
+
+def weekly_deduction_detail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Deduction lines of each week with the current percentage text."""
+    p = plan(spark, input_dir)
+    return reports.weekly_deduction_detail(p.deduction_ledger, p.catalog)
+
+
+def monthly_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every employee's monthly statements, newest first."""
+    p = plan(spark, input_dir)
+    return reports.monthly_statements(p.monthly_totals, p.months)
+
+
+def monthly_deduction_detail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Accumulated deductions per pay month and type."""
+    p = plan(spark, input_dir)
+    return reports.monthly_deduction_detail(p.monthly_deductions, p.catalog)
+
+
+def statement_span(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Earliest start and latest end of each employee's weekly and monthly sheets."""
+    p = plan(spark, input_dir)
+    return reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months)
+
+
+def list_employees(spark: SparkSession, input_dir: str, name_filter: str = "") -> DataFrame:
+    """Active employees with position, by name, optionally filtered by a name pattern."""
+    p = plan(spark, input_dir)
+    return reports.list_employees(p.employees, p.current_records, name_filter)
+
+
+def employee_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Full current record of every employee."""
+    p = plan(spark, input_dir)
+    return reports.employee_profiles(p.employees, p.current_records)
+
+
+def list_positions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalog positions with hourly rates, by name."""
+    return reports.list_positions(read_catalog(spark, f"{input_dir}/payroll_catalog.parquet"))
+
+
+def account_directory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Usernames with role, employee and the employee's current name."""
+    p = plan(spark, input_dir)
+    return reports.account_directory(p.accounts, p.current_records)
+
+
+def employee_record_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each employee's editable record with its validity."""
+    p = plan(spark, input_dir)
+    return employees.employee_record_history(p.accepted_hires, p.edits)
+
+
+# Audit ---------------------------------------------------------------------------
+
+
+def operation_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One outcome per distinct operation: 0, a rejection code, or null when dropped."""
+    return audit.operation_outcomes(plan(spark, input_dir))
+
+
+def operation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """JSON audit events of accepted operations and weekly closes."""
+    return audit.operation_audit(plan(spark, input_dir))
+
+
+def employee_edit_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit events of employee edits with before and after images."""
+    return audit.employee_edit_audit(plan(spark, input_dir))
+
+
+def classify_login_attempts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sign-in attempts labelled unknown user, credential mismatch or success."""
+    p = plan(spark, input_dir)
+    return audit.classify_login_attempts(p.attempts, p.accounts)
+
+
+def access_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit events of portal requests."""
+    p = plan(spark, input_dir)
+    spans = reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months)
+    return audit.access_audit(p.requests, spans, p.months)
+
+
+def build_audit_trail(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The complete audit trail: feed operations, edits, sign-ins and portal access."""
+    p = plan(spark, input_dir)
+    spans = reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months)
+    return audit.build_audit_trail(
+        audit.operation_audit(p),
+        audit.employee_edit_audit(p),
+        audit.classify_login_attempts(p.attempts, p.accounts),
+        audit.access_audit(p.requests, spans, p.months),
+    )
+
+
+# Analytics -----------------------------------------------------------------------
+
+
+def headcount_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sheets and terminations per pay week and position."""
+    p = plan(spark, input_dir)
+    return analytics.headcount_by_week(p.weekly_sheets, p.accepted_hires)
+
+
+def deduction_remittance_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Deduction amounts to remit per type and calendar month."""
+    return analytics.deduction_remittance_by_month(plan(spark, input_dir).deduction_ledger)
+
+
+def enrolment_census_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Employees enrolled per deduction type at the end of each pay week."""
+    p = plan(spark, input_dir)
+    return analytics.enrolment_census_by_week(p.intervals, p.weeks)
+
+
+def paid_after_termination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Earnings lines dated after the employee's termination."""
+    p = plan(spark, input_dir)
+    return analytics.paid_after_termination(p.earnings, p.employees)
+
+
+def top_overtime_employees(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten employees with the most overtime hours per calendar month."""
+    return analytics.top_overtime_employees(plan(spark, input_dir).earnings)
+
+
+def bank_payment_file(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Payment instructions for closed weeks with positive net."""
+    p = plan(spark, input_dir)
+    return analytics.bank_payment_file(p.closed_weeks, p.current_records)
+
+
+def failed_logins_by_ip_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sign-in attempts and failures per address and day."""
+    p = plan(spark, input_dir)
+    return analytics.failed_logins_by_ip_day(audit.classify_login_attempts(p.attempts, p.accounts))
+
+
+def portal_usage_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Portal requests and distinct actors per day and kind."""
+    return analytics.portal_usage_daily(spark.read.parquet(f"{input_dir}/portal_requests.parquet"))
+
+
+def punch_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Accepted punches that are reversed, very long or clocked on another day."""
+    return analytics.punch_anomalies(plan(spark, input_dir).attendance)
+
+
+def shift_assignment_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly sheets without a shift and the punches they will reject."""
+    p = plan(spark, input_dir)
+    return analytics.shift_assignment_gaps(p.weekly_sheets, p.shifts, p.survivors("punch"))
+
+
+def labour_cost_by_position_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Labour cost per position and calendar month by pay category."""
+    p = plan(spark, input_dir)
+    return analytics.labour_cost_by_position_month(p.earnings, p.accepted_hires)
+
+
+def overtime_by_shift_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Overtime per pay week and shift type."""
+    return analytics.overtime_by_shift_week(plan(spark, input_dir).hours)
+
+
+def double_time_by_date(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Double-time overtime per Sunday or holiday on which shifts ended."""
+    p = plan(spark, input_dir)
+    return analytics.double_time_by_date(p.earnings, p.hours, p.catalog)
+
+
+def negative_net_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Closed weeks whose deductions exceed gross pay."""
+    return analytics.negative_net_weeks(plan(spark, input_dir).closed_weeks)
+
+
+def late_punch_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Punches delivered after the day they were clocked, with delay and outcome."""
+    p = plan(spark, input_dir)
+    return analytics.late_punch_report(p.distinct_ops("punch"), audit.operation_outcomes(p))
+
+
+def outcome_counts_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operation outcomes per kind, feed day and code."""
+    return analytics.outcome_counts_by_day(audit.operation_outcomes(plan(spark, input_dir)))
+
+
+def repeated_feed_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feed rows delivered more than once."""
+    return analytics.repeated_feed_rows(read_feeds(spark, input_dir))
+
+
+def sheets_without_punches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly sheets with no priced punch."""
+    p = plan(spark, input_dir)
+    return analytics.sheets_without_punches(p.closed_weeks, p.earnings, p.shifts)
+
+
+def payroll_invariant_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Violations of the payroll invariants; empty for a consistent payroll."""
+    p = plan(spark, input_dir)
+    return analytics.payroll_invariant_check(
+        p.closed_weeks, p.running_balance, p.gross, p.monthly_totals, audit.operation_outcomes(p), p.ingested_operations
+    )

@@ -101,7 +101,7 @@ class Catalog:
             ).select(
                 "shift_key",
                 F.col("id").alias("shift_type_id"),
-                F.col("name").alias("shift_name"),
+                F.col("name").alias("catalog_shift_name"),
                 "start_minute",
                 "end_minute",
             )
@@ -142,7 +142,7 @@ class Catalog:
                 ["deduction_key"],
                 ["deduction_type_id"],
                 ["name", "is_mandatory", "is_percent", "rate", "movement_id"],
-            ).withColumnRenamed("name", "deduction_name")
+            ).withColumnRenamed("name", "catalog_deduction_name")
         )
 
     @cached_property
