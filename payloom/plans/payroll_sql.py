@@ -299,3 +299,391 @@ SELECT employee_id, month_start, deduction_type_id, amount FROM mdeds
 MONTHLY_TOTALS_SQL = PAYROLL_CTES + """
 SELECT employee_id, month_start, gross, deductions, net FROM mtotals
 """
+
+# Outcome codes and the ingested operation list, appended to PAYROLL_CTES.
+OUTCOME_CTES = r""",
+all_ops AS (
+  SELECT 'hire' AS kind, feed_file, op_date, pos, document,
+         (hire_date IS NULL OR hire_date = '' OR (regexp_full_match(hire_date, '\d{4}-\d{2}-\d{2}')
+          AND try_strptime(hire_date, '%Y-%m-%d') IS NOT NULL)) AS parse_ok FROM hire_d
+  UNION ALL SELECT 'termination', feed_file, op_date, pos, document, TRUE FROM termination_d
+  UNION ALL SELECT 'enrol', feed_file, op_date, pos, document,
+         (fixed_amount IS NULL OR fixed_amount = '' OR regexp_full_match(fixed_amount, '-?\d+(\.\d+)?')) FROM enrol_d
+  UNION ALL SELECT 'unenrol', feed_file, op_date, pos, document, TRUE FROM unenrol_d
+  UNION ALL SELECT 'shift', feed_file, op_date, pos, document,
+         (regexp_full_match(week_start, '\d{4}-\d{2}-\d{2}') AND try_strptime(week_start, '%Y-%m-%d') IS NOT NULL) FROM shift_d
+  UNION ALL SELECT 'punch', feed_file, op_date, pos, document,
+         coalesce(regexp_full_match(clock_in, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+           AND try_strptime(replace(clock_in, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+           AND regexp_full_match(clock_out, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+           AND try_strptime(replace(clock_out, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL, FALSE) FROM punch_d),
+survivor_codes AS (
+  SELECT 'hire' AS kind, h.feed_file, h.op_date, h.pos,
+    CASE WHEN h.cpos IS NULL THEN 50004
+         WHEN EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = h.document AND e.hired_on < h.op_date) THEN 50004
+         WHEN NOT h.date_ok THEN 50008 ELSE 0 END AS code
+  FROM hire_c h
+  UNION ALL
+  SELECT 'termination', t.feed_file, t.op_date, t.pos,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = t.document AND e.hired_on <= t.op_date) THEN 50012 ELSE 0 END
+  FROM termination_s t
+  UNION ALL
+  SELECT 'enrol', s.feed_file, s.op_date, s.pos,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = s.document AND e.hired_on <= s.op_date) THEN 50012
+         WHEN d.deduction_type_id IS NULL THEN 50008
+         WHEN NOT d.is_percent AND NOT coalesce(regexp_full_match(s.fixed_amount, '-?\d+(\.\d+)?'), FALSE) THEN 50008
+         ELSE 0 END
+  FROM enrol_s s LEFT JOIN ded_lookup d ON lower(rtrim(d.name)) = lower(rtrim(s.deduction_name))
+  UNION ALL
+  SELECT 'unenrol', s.feed_file, s.op_date, s.pos,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = s.document AND e.hired_on <= s.op_date) THEN 50012
+         WHEN d.deduction_type_id IS NULL THEN 50008 ELSE 0 END
+  FROM unenrol_s s LEFT JOIN ded_lookup d ON lower(rtrim(d.name)) = lower(rtrim(s.deduction_name))
+  UNION ALL
+  SELECT 'shift', s.feed_file, s.op_date, s.pos,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = s.document AND e.hired_on <= s.op_date) THEN 50012
+         WHEN NOT (regexp_full_match(s.week_start, '\d{4}-\d{2}-\d{2}') AND try_strptime(s.week_start, '%Y-%m-%d') IS NOT NULL) THEN 50008
+         WHEN NOT EXISTS (SELECT 1 FROM shift_lookup st WHERE lower(rtrim(st.name)) = lower(rtrim(s.shift_name))) THEN 50008
+         WHEN NOT EXISTS (SELECT 1 FROM wsheets ws WHERE ws.employee_id = s.document
+                          AND ws.week_start = CAST(try_strptime(s.week_start, '%Y-%m-%d') AS DATE)) THEN 50008
+         ELSE 0 END
+  FROM shift_s s
+  UNION ALL
+  SELECT 'punch', p.feed_file, p.op_date, p.pos,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM emp e WHERE e.employee_id = p.document AND e.hired_on <= p.op_date) THEN 50012
+         WHEN p.cin IS NULL OR p.cout IS NULL THEN 50008
+         WHEN NOT EXISTS (SELECT 1 FROM wsheets ws WHERE ws.employee_id = p.document AND ws.week_start = p.week_start) THEN 50008
+         WHEN NOT EXISTS (SELECT 1 FROM ashift a WHERE a.employee_id = p.document AND a.week_start = p.week_start) THEN 50008
+         ELSE 0 END
+  FROM punch_p p),
+ingested AS (
+  SELECT o.kind, o.feed_file, o.op_date, o.pos, o.document, (c.code IS NOT NULL) AS is_first, o.parse_ok
+  FROM all_ops o LEFT JOIN survivor_codes c
+    ON c.kind = o.kind AND c.feed_file = o.feed_file AND c.op_date = o.op_date AND c.pos = o.pos),
+outcomes AS (
+  SELECT o.kind, o.feed_file, o.op_date, o.pos, o.document,
+    CASE WHEN o.document IS NOT NULL AND c.code IS NULL THEN NULL
+         WHEN o.kind = 'shift' AND isodow(o.op_date) <> 4 THEN NULL
+         WHEN o.document IS NULL THEN 50008
+         ELSE c.code END AS code
+  FROM all_ops o LEFT JOIN survivor_codes c
+    ON c.kind = o.kind AND c.feed_file = o.feed_file AND c.op_date = o.op_date AND c.pos = o.pos)
+"""
+
+WITH_OUTCOMES = PAYROLL_CTES + OUTCOME_CTES
+
+LOAD_CATALOG_SQL = PAYROLL_CTES + """
+SELECT 'positions' AS catalog, name AS entry_key, name, CAST(NULL AS INTEGER) AS movement_id FROM positions
+UNION ALL SELECT 'shift_types', CAST(id AS VARCHAR), name, NULL FROM shift_types
+UNION ALL SELECT 'holidays', CAST(id AS VARCHAR), name, NULL FROM holidays
+UNION ALL SELECT 'event_types', CAST(e.id AS VARCHAR), e.name, NULL
+  FROM (SELECT unnest(event_types) AS e FROM payroll_catalog) WHERE e IS NOT NULL
+UNION ALL SELECT 'movement_types', CAST(id AS VARCHAR), name, NULL FROM movement_types
+UNION ALL SELECT 'deduction_types', CAST(deduction_type_id AS VARCHAR), name, movement_id FROM ded_types
+UNION ALL SELECT 'accounts', username, username, NULL FROM accounts
+UNION ALL SELECT 'error_codes', CAST(e.code AS VARCHAR), e.description, NULL
+  FROM (SELECT unnest(error_codes) AS e FROM payroll_catalog) WHERE e IS NOT NULL
+"""
+
+RESOLVE_DEDUCTION_TYPES_SQL = PAYROLL_CTES + """
+SELECT deduction_type_id, name, is_mandatory, is_percent, rate, movement_id FROM ded_types
+"""
+
+OPERATION_DATES_SQL = PAYROLL_CTES + """
+SELECT op_date, isodow(op_date) = 4 AS is_close_day FROM dates
+"""
+
+FIRST_OPERATION_PER_DAY_SQL = PAYROLL_CTES + """
+SELECT 'hire' AS kind, op_date, document, feed_file, pos FROM hire_s
+UNION ALL SELECT 'termination', op_date, document, feed_file, pos FROM termination_s
+UNION ALL SELECT 'enrol', op_date, document, feed_file, pos FROM enrol_s
+UNION ALL SELECT 'unenrol', op_date, document, feed_file, pos FROM unenrol_s
+UNION ALL SELECT 'shift', op_date, document, feed_file, pos FROM shift_s
+UNION ALL SELECT 'punch', op_date, document, feed_file, pos FROM punch_s
+"""
+
+INGEST_OPERATION_FEED_SQL = WITH_OUTCOMES + """
+SELECT kind, feed_file, op_date, pos, document, is_first, parse_ok FROM ingested
+"""
+
+EMPLOYEE_ACCOUNTS_SQL = PAYROLL_CTES + """
+SELECT username, credential_digest, role, CAST(NULL AS VARCHAR) AS employee_id FROM accounts
+UNION ALL SELECT username, password_digest, 2, employee_id FROM emp
+"""
+
+PAY_MONTHS_CONTIGUOUS_SQL = PAYROLL_CTES + """
+SELECT week_start, CAST(date_trunc('month', week_end) AS DATE) AS month_start,
+       CAST((date_diff('day', date_trunc('month', week_end), last_day(week_end))
+             - CAST((isodow(last_day(week_end)) + 3) % 7 AS INTEGER)
+             - CAST((4 - isodow(date_trunc('month', week_end)) + 7) % 7 AS INTEGER)) // 7 + 1 AS INTEGER) AS week_count
+FROM weeks
+"""
+
+# Current editable record: the latest edit wins, else the hire values.
+EDIT_CTES = r""",
+known_edits AS (SELECT * FROM employee_edits WHERE employee_id IN (SELECT employee_id FROM emp)),
+latest_edit AS (SELECT * FROM known_edits
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY edited_at DESC, edit_id DESC) = 1),
+records AS (
+  SELECT e.employee_id,
+    CASE WHEN l.edit_id IS NULL THEN e.name ELSE l.name END AS name,
+    CASE WHEN l.edit_id IS NULL THEN e.document_type ELSE l.document_type END AS document_type,
+    CASE WHEN l.edit_id IS NULL THEN e.employee_id ELSE l.document END AS document,
+    CASE WHEN l.edit_id IS NULL THEN e.bank_account ELSE l.bank_account END AS bank_account,
+    CASE WHEN l.edit_id IS NULL THEN e.position ELSE l.position END AS position
+  FROM emp e LEFT JOIN latest_edit l ON l.employee_id = e.employee_id)
+"""
+
+WITH_EDITS = PAYROLL_CTES + EDIT_CTES
+
+APPLY_EMPLOYEE_EDITS_SQL = WITH_EDITS + """
+SELECT employee_id, name, document_type, document, bank_account, position FROM records
+"""
+
+EMPLOYEE_PROFILES_SQL = WITH_EDITS + """
+SELECT r.employee_id, r.name, r.document_type, r.document, r.bank_account, r.position,
+       e.hire_date, e.hired_on, e.terminated_on, e.terminated_on IS NULL AS is_active
+FROM records r JOIN empt e USING (employee_id)
+"""
+
+LIST_EMPLOYEES_SQL = WITH_EDITS + """
+SELECT r.employee_id, r.name, r.position FROM records r JOIN empt e USING (employee_id)
+WHERE e.terminated_on IS NULL
+"""
+
+LIST_POSITIONS_SQL = PAYROLL_CTES + """
+SELECT name, hourly_rate FROM positions
+"""
+
+ACCOUNT_DIRECTORY_SQL = WITH_EDITS + """
+SELECT a.username, a.role, a.employee_id, r.name AS employee_name
+FROM (SELECT username, role, CAST(NULL AS VARCHAR) AS employee_id FROM accounts
+      UNION ALL SELECT username, 2, employee_id FROM emp) a
+LEFT JOIN records r ON r.employee_id = a.employee_id
+"""
+
+EMPLOYEE_RECORD_HISTORY_SQL = PAYROLL_CTES + """
+SELECT employee_id, CAST(version AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY version) AS valid_to,
+       name, document_type, document, bank_account, position
+FROM (
+  SELECT employee_id, 0 AS version, CAST(hired_on AS TIMESTAMP) AS valid_from, name, document_type,
+         employee_id AS document, bank_account, position FROM emp
+  UNION ALL
+  SELECT x.employee_id, row_number() OVER (PARTITION BY x.employee_id ORDER BY x.edited_at, x.edit_id),
+         x.edited_at, x.name, x.document_type, x.document, x.bank_account, x.position
+  FROM employee_edits x WHERE x.employee_id IN (SELECT employee_id FROM emp))
+"""
+
+WEEKLY_STATEMENTS_SQL = PAYROLL_CTES + """
+SELECT c.employee_id, c.week_start, strftime(c.week_start, '%d/%m/%Y') AS week_start_text,
+       strftime(c.week_end, '%d/%m/%Y') AS week_end_text, c.gross, c.deductions, c.net,
+       CAST(coalesce((SELECT sum(hours) FROM earn x WHERE x.employee_id = c.employee_id AND x.week_start = c.week_start AND x.movement_type = 1), 0) AS BIGINT) AS ordinary_hours,
+       CAST(coalesce((SELECT sum(hours) FROM earn x WHERE x.employee_id = c.employee_id AND x.week_start = c.week_start AND x.movement_type = 2), 0) AS BIGINT) AS overtime_hours,
+       CAST(coalesce((SELECT sum(hours) FROM earn x WHERE x.employee_id = c.employee_id AND x.week_start = c.week_start AND x.movement_type = 3), 0) AS BIGINT) AS double_hours
+FROM closed_net c
+"""
+
+WEEKLY_EARNINGS_DETAIL_SQL = PAYROLL_CTES + """
+SELECT x.employee_id, x.week_start, x.op_date, x.movement_type, strftime(x.op_date, '%d/%m/%Y') AS line_date,
+       strftime(a.clock_in, '%H:%M:%S') AS clock_in_time, strftime(a.clock_out, '%H:%M:%S') AS clock_out_time,
+       m.name AS movement_name, x.hours, x.amount
+FROM earn x
+JOIN (SELECT id, min(name) AS name FROM movement_types WHERE action = 'C' GROUP BY id) m ON m.id = x.movement_type
+JOIN att a ON a.employee_id = x.employee_id AND a.op_date = x.op_date
+"""
+
+WEEKLY_DEDUCTION_DETAIL_SQL = PAYROLL_CTES + """
+SELECT l.employee_id, l.week_start, l.deduction_type_id, d.name AS deduction_name,
+       CASE WHEN d.is_percent THEN CAST(CAST(d.rate * 100 AS DECIMAL(10,4)) AS VARCHAR) END AS percent_text, l.amount
+FROM ledger l JOIN ded_types d ON d.deduction_type_id = l.deduction_type_id
+WHERE l.movement_id IN (5, 6, 7, 8)
+"""
+
+MONTHLY_STATEMENTS_SQL = PAYROLL_CTES + """
+SELECT t.employee_id, t.month_start, strftime(t.month_start, '%d/%m/%Y') AS month_start_text,
+       strftime(m.month_end, '%d/%m/%Y') AS month_end_text, t.gross, t.deductions, t.net
+FROM mtotals t LEFT JOIN months m ON m.month_start = t.month_start
+"""
+
+MONTHLY_DEDUCTION_DETAIL_SQL = PAYROLL_CTES + """
+SELECT x.employee_id, x.month_start, x.deduction_type_id, d.name AS deduction_name,
+       CASE WHEN d.is_percent THEN CAST(CAST(d.rate * 100 AS DECIMAL(10,4)) AS VARCHAR) END AS percent_text, x.amount
+FROM mdeds x JOIN ded_types d ON d.deduction_type_id = x.deduction_type_id
+"""
+
+STATEMENT_SPAN_SQL = PAYROLL_CTES + """
+SELECT employee_id, 'weekly' AS grain, min(week_start) AS first_start, max(week_end) AS last_end
+FROM wsheets GROUP BY employee_id
+UNION ALL
+SELECT s.employee_id, 'monthly', min(s.month_start), max(m.month_end)
+FROM msheets s JOIN months m ON m.month_start = s.month_start GROUP BY s.employee_id
+"""
+
+YEAR_TO_DATE_PAY_SQL = PAYROLL_CTES + """
+SELECT c.employee_id, c.week_start,
+  CAST((SELECT sum(p.gross) FROM closed_net p WHERE p.employee_id = c.employee_id AND p.is_closed
+        AND year(p.week_end) = year(c.week_end) AND p.week_start <= c.week_start) AS DECIMAL(19,4)) AS ytd_gross,
+  CAST((SELECT sum(p.deductions) FROM closed_net p WHERE p.employee_id = c.employee_id AND p.is_closed
+        AND year(p.week_end) = year(c.week_end) AND p.week_start <= c.week_start) AS DECIMAL(19,4)) AS ytd_deductions,
+  CAST((SELECT sum(p.net) FROM closed_net p WHERE p.employee_id = c.employee_id AND p.is_closed
+        AND year(p.week_end) = year(c.week_end) AND p.week_start <= c.week_start) AS DECIMAL(19,4)) AS ytd_net
+FROM closed_net c WHERE c.is_closed
+"""
+
+HEADCOUNT_BY_WEEK_SQL = PAYROLL_CTES + """
+SELECT w.week_start, e.position, count(*) AS employees,
+       count(*) FILTER (WHERE e.terminated_on BETWEEN w.week_start AND w.week_end) AS terminations
+FROM wsheets w JOIN empt e USING (employee_id) GROUP BY 1, 2
+"""
+
+DEDUCTION_REMITTANCE_BY_MONTH_SQL = PAYROLL_CTES + """
+SELECT deduction_type_id, CAST(date_trunc('month', line_date) AS DATE) AS month, min(movement_id) AS movement_id,
+       count(DISTINCT employee_id) AS employees, count(*) AS lines, CAST(sum(amount) AS DECIMAL(19,4)) AS amount
+FROM ledger GROUP BY 1, 2
+"""
+
+ENROLMENT_CENSUS_BY_WEEK_SQL = PAYROLL_CTES + """
+SELECT w.week_start, i.deduction_type_id, count(DISTINCT i.employee_id) AS employees
+FROM weeks w JOIN intervals i
+  ON i.valid_from <= w.week_end AND (i.valid_to IS NULL OR i.valid_to >= w.week_end)
+GROUP BY 1, 2
+"""
+
+PAID_AFTER_TERMINATION_SQL = PAYROLL_CTES + """
+SELECT x.employee_id, x.op_date, x.movement_type, e.terminated_on, x.amount
+FROM earn x JOIN empt e USING (employee_id) WHERE e.terminated_on < x.op_date
+"""
+
+TOP_OVERTIME_EMPLOYEES_SQL = PAYROLL_CTES + """
+SELECT month, CAST(rank AS INTEGER) AS rank, employee_id, overtime_hours FROM (
+  SELECT month, employee_id, overtime_hours,
+         row_number() OVER (PARTITION BY month ORDER BY overtime_hours DESC, employee_id) AS rank
+  FROM (SELECT CAST(date_trunc('month', op_date) AS DATE) AS month, employee_id, CAST(sum(hours) AS BIGINT) AS overtime_hours
+        FROM earn WHERE movement_type IN (2, 3) GROUP BY 1, 2)
+  WHERE overtime_hours > 0)
+WHERE rank <= 10
+"""
+
+BANK_PAYMENT_FILE_SQL = WITH_EDITS + """
+SELECT c.employee_id, c.week_start, r.bank_account, c.week_end AS pay_date, c.net AS amount
+FROM closed_net c LEFT JOIN records r USING (employee_id) WHERE c.is_closed AND c.net > 0
+"""
+
+FAILED_LOGINS_BY_IP_DAY_SQL = PAYROLL_CTES + """
+SELECT a.ip, CAST(a.attempted_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM (SELECT username, credential_digest FROM accounts
+                        UNION ALL SELECT username, password_digest FROM emp) u
+         WHERE lower(u.username) = lower(a.username) AND u.credential_digest = a.credential_digest)) AS failures,
+       count(DISTINCT a.username) AS usernames
+FROM login_attempts a GROUP BY 1, 2
+"""
+
+PORTAL_USAGE_DAILY_SQL = """
+SELECT CAST(requested_at AS DATE) AS day, kind, count(*) AS requests, count(DISTINCT actor) AS actors
+FROM portal_requests GROUP BY 1, 2
+"""
+
+PUNCH_ANOMALIES_SQL = PAYROLL_CTES + """
+SELECT employee_id, op_date, clock_out < clock_in AS reversed,
+       date_diff('second', clock_in, clock_out) > 16 * 3600 AS long_span,
+       CAST(clock_in AS DATE) <> op_date AS off_day
+FROM att
+WHERE clock_out < clock_in OR date_diff('second', clock_in, clock_out) > 16 * 3600 OR CAST(clock_in AS DATE) <> op_date
+"""
+
+SHIFT_ASSIGNMENT_GAPS_SQL = PAYROLL_CTES + """
+SELECT w.employee_id, w.week_start,
+       (SELECT count(*) FROM punch_s p WHERE p.document = w.employee_id
+          AND p.op_date BETWEEN w.week_start AND w.week_start + 6) AS punches
+FROM wsheets w
+WHERE NOT EXISTS (SELECT 1 FROM ashift a WHERE a.employee_id = w.employee_id AND a.week_start = w.week_start)
+"""
+
+LABOUR_COST_BY_POSITION_MONTH_SQL = PAYROLL_CTES + """
+SELECT position, month, ordinary_amount, overtime_amount, double_amount,
+       CAST(ordinary_amount + overtime_amount + double_amount AS DECIMAL(19,4)) AS total_amount, employees
+FROM (
+  SELECT e.position, CAST(date_trunc('month', x.op_date) AS DATE) AS month,
+    CAST(coalesce(sum(x.amount) FILTER (WHERE x.movement_type = 1), 0) AS DECIMAL(19,4)) AS ordinary_amount,
+    CAST(coalesce(sum(x.amount) FILTER (WHERE x.movement_type = 2), 0) AS DECIMAL(19,4)) AS overtime_amount,
+    CAST(coalesce(sum(x.amount) FILTER (WHERE x.movement_type = 3), 0) AS DECIMAL(19,4)) AS double_amount,
+    count(DISTINCT x.employee_id) AS employees
+  FROM earn x JOIN emp e USING (employee_id) GROUP BY 1, 2)
+"""
+
+OVERTIME_BY_SHIFT_WEEK_SQL = PAYROLL_CTES + """
+SELECT week_start, shift_type_id, punches, ordinary_hours, overtime_hours, double_hours,
+       CASE WHEN ordinary_hours + overtime_hours + double_hours <> 0
+            THEN (overtime_hours + double_hours) / (ordinary_hours + overtime_hours + double_hours) END AS overtime_share
+FROM (
+  SELECT week_start, shift_type_id, count(*) AS punches, CAST(sum(ordinary_hours) AS BIGINT) AS ordinary_hours,
+    CAST(sum(CASE WHEN NOT is_double THEN coalesce(overtime_hours, 0) ELSE 0 END) AS BIGINT) AS overtime_hours,
+    CAST(sum(CASE WHEN is_double THEN coalesce(overtime_hours, 0) ELSE 0 END) AS BIGINT) AS double_hours
+  FROM hrs GROUP BY 1, 2)
+"""
+
+DOUBLE_TIME_BY_DATE_SQL = PAYROLL_CTES + """
+SELECT CAST(h.shift_end AS DATE) AS shift_end_date,
+       CAST(h.shift_end AS DATE) IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) AS is_holiday,
+       isodow(h.shift_end) = 7 AS is_sunday, count(*) AS lines, CAST(sum(x.hours) AS BIGINT) AS hours,
+       CAST(sum(x.amount) AS DECIMAL(19,4)) AS amount
+FROM earn x JOIN hrs h ON h.employee_id = x.employee_id AND h.op_date = x.op_date
+WHERE x.movement_type = 3 GROUP BY 1, 2, 3
+"""
+
+NEGATIVE_NET_WEEKS_SQL = PAYROLL_CTES + """
+SELECT employee_id, week_start, gross, deductions, net FROM closed_net WHERE is_closed AND net < 0
+"""
+
+LATE_PUNCH_REPORT_SQL = WITH_OUTCOMES + """
+SELECT p.feed_file, p.op_date, p.pos, p.document, CAST(p.cin AS DATE) AS clock_date,
+       CAST(date_diff('day', CAST(p.cin AS DATE), p.op_date) AS INTEGER) AS days_late, o.code
+FROM (SELECT d.*, CASE WHEN regexp_full_match(d.clock_in, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+                       THEN try_strptime(replace(d.clock_in, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS cin
+      FROM punch_d d) p
+LEFT JOIN outcomes o ON o.kind = 'punch' AND o.feed_file = p.feed_file AND o.op_date = p.op_date AND o.pos = p.pos
+WHERE p.cin IS NOT NULL AND p.op_date > CAST(p.cin AS DATE)
+"""
+
+OUTCOME_COUNTS_BY_DAY_SQL = WITH_OUTCOMES + """
+SELECT kind, op_date, code, count(*) AS operations FROM outcomes GROUP BY 1, 2, 3
+"""
+
+REPEATED_FEED_ROWS_SQL = """
+SELECT kind, feed_file, op_date, pos, count(*) AS copies FROM (
+  SELECT 'hire' AS kind, feed_file, op_date, pos FROM hire_ops
+  UNION ALL SELECT 'termination', feed_file, op_date, pos FROM termination_ops
+  UNION ALL SELECT 'enrol', feed_file, op_date, pos FROM enrol_ops
+  UNION ALL SELECT 'unenrol', feed_file, op_date, pos FROM unenrol_ops
+  UNION ALL SELECT 'shift', feed_file, op_date, pos FROM shift_ops
+  UNION ALL SELECT 'punch', feed_file, op_date, pos FROM punch_ops)
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+SHEETS_WITHOUT_PUNCHES_SQL = PAYROLL_CTES + """
+SELECT c.employee_id, c.week_start, c.is_closed, c.deductions,
+       EXISTS (SELECT 1 FROM ashift a WHERE a.employee_id = c.employee_id AND a.week_start = c.week_start) AS has_shift
+FROM closed_net c
+WHERE NOT EXISTS (SELECT 1 FROM earn x WHERE x.employee_id = c.employee_id AND x.week_start = c.week_start)
+"""
+
+EARNINGS_LEDGER_KEEP_ALL_SQL = PAYROLL_CTES.replace(
+    "punch_s AS (SELECT * FROM punch_d WHERE document IS NOT NULL\n  QUALIFY row_number() OVER (PARTITION BY op_date, document ORDER BY feed_file, pos) = 1)",
+    "punch_s AS (SELECT * FROM punch_d WHERE document IS NOT NULL)",
+).replace(
+    "SELECT p.document AS employee_id, p.op_date, p.week_start,",
+    "SELECT p.document AS employee_id, p.op_date, p.feed_file, p.pos, p.week_start,",
+).replace(
+    "SELECT employee_id, op_date, week_start, clock_in, clock_out, hourly_rate, shift_type_id, end_minute, shift_end,",
+    "SELECT employee_id, op_date, feed_file, pos, week_start, clock_in, clock_out, hourly_rate, shift_type_id, end_minute, shift_end,",
+) + """
+SELECT employee_id, op_date, feed_file, pos, week_start, 1 AS movement_type, ordinary_hours AS hours,
+       CAST(ordinary_hours * hourly_rate AS DECIMAL(19,4)) AS amount
+FROM hrs
+UNION ALL
+SELECT employee_id, op_date, feed_file, pos, week_start, CASE WHEN is_double THEN 3 ELSE 2 END, overtime_hours,
+       CAST(overtime_hours * hourly_rate * CASE WHEN is_double THEN 2.0 ELSE 1.5 END AS DECIMAL(19,4))
+FROM hrs WHERE has_overtime
+"""
