@@ -377,8 +377,13 @@ def access_audit(requests: DataFrame, spans: DataFrame, months: DataFrame) -> Da
     )
 
 
-def build_audit_trail(operations: DataFrame, edits: DataFrame, logins: DataFrame, access: DataFrame) -> DataFrame:
-    """All audit events in one table with their source and row identity."""
+def build_audit_trail(
+    operations: DataFrame, edits: DataFrame | None, logins: DataFrame | None, access: DataFrame | None
+) -> DataFrame:
+    """All audit events in one table with their source and row identity.
+
+    Parts that are not available (no edit, sign-in or portal table) are left out.
+    """
     ops = operations.select(
         F.lit("operations").alias("source"),
         F.when(
@@ -389,7 +394,7 @@ def build_audit_trail(operations: DataFrame, edits: DataFrame, logins: DataFrame
         F.col("op_date").cast("timestamp_ntz").alias("event_time"),
         "payload",
     )
-    ed = edits.select(
+    ed = None if edits is None else edits.select(
         F.lit("edits").alias("source"),
         F.col("edit_id").cast("string").alias("source_id"),
         "event_type_id",
@@ -397,7 +402,7 @@ def build_audit_trail(operations: DataFrame, edits: DataFrame, logins: DataFrame
         F.col("edited_at").alias("event_time"),
         "payload",
     )
-    lg = logins.where(F.col("event_type_id").isNotNull()).select(
+    lg = None if logins is None else logins.where(F.col("event_type_id").isNotNull()).select(
         F.lit("logins").alias("source"),
         F.col("attempt_id").cast("string").alias("source_id"),
         "event_type_id",
@@ -405,7 +410,7 @@ def build_audit_trail(operations: DataFrame, edits: DataFrame, logins: DataFrame
         F.col("attempted_at").alias("event_time"),
         "payload",
     )
-    ac = access.select(
+    ac = None if access is None else access.select(
         F.lit("access").alias("source"),
         F.col("request_id").cast("string").alias("source_id"),
         "event_type_id",
@@ -413,4 +418,8 @@ def build_audit_trail(operations: DataFrame, edits: DataFrame, logins: DataFrame
         F.col("requested_at").alias("event_time"),
         "payload",
     )
-    return ops.unionByName(ed).unionByName(lg).unionByName(ac)
+    out = ops
+    for part in (ed, lg, ac):
+        if part is not None:
+            out = out.unionByName(part)
+    return out

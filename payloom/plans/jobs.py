@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.operators import analytics, audit, close, employees, reports
+from payloom.plans import recompute
 from payloom.plans.payroll import PayrollPlan
+from payloom.sinks import statements
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
@@ -449,3 +451,21 @@ def payroll_invariant_check(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.payroll_invariant_check(
         p.closed_weeks, p.running_balance, p.gross, p.monthly_totals, audit.operation_outcomes(p), p.ingested_operations
     )
+
+
+# Stored outputs ----------------------------------------------------------------
+
+
+def payroll_recompute(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recompute and store every payroll table in a new run folder; return the weekly sheets."""
+    return recompute.run_payroll_recompute(spark, input_dir)
+
+
+def export_statement_json(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One ordered JSON array per drill-down statement (weekly earnings, weekly and monthly deductions)."""
+    p = plan(spark, input_dir)
+    return statements.export_statement_json(
+        reports.weekly_earnings_detail(p.earnings, p.attendance, p.catalog),
+        reports.weekly_deduction_detail(p.deduction_ledger, p.catalog),
+        reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
+    )

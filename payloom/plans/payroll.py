@@ -32,8 +32,7 @@ from payloom.sources.feeds import (
     distinct_operations,
     feed_dates,
     first_operations,
-    flag_first,
-    parse_ok,
+    ingest_operations,
     read_feeds,
 )
 
@@ -101,24 +100,7 @@ class PayrollPlan:
     @cached_property
     def ingested_operations(self) -> DataFrame:
         """Every distinct operation with its kind, first-wins flag and parse check."""
-        parts = []
-        for kind in KINDS:
-            flagged = flag_first(self.distinct_ops(kind), self.survivors(kind))
-            parts.append(
-                flagged.select(
-                    F.lit(kind).alias("kind"),
-                    "feed_file",
-                    "op_date",
-                    "pos",
-                    "document",
-                    "is_first",
-                    parse_ok(kind).alias("parse_ok"),
-                )
-            )
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return ingest_operations(self.feeds)
 
     @cached_property
     def dates(self) -> DataFrame:

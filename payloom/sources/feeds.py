@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payloom.functions.dates import is_blank, is_thursday, parse_date, parse_decimal, parse_timestamp
 from payloom.functions.frames import keep_first
@@ -110,3 +111,85 @@ def feed_dates(days: DataFrame) -> DataFrame:
 
 def operation_dates(days: DataFrame) -> DataFrame:
     return feed_dates(days).withColumn("is_close_day", is_thursday(F.col("op_date")))
+
+
+def ingest_operations(feeds: Feeds) -> DataFrame:
+    """Every distinct operation with its kind, first-wins flag and parse check."""
+    parts = []
+    for kind in KINDS:
+        distinct = distinct_operations(feeds.ops[kind])
+        flagged = flag_first(distinct, first_operations(feeds.ops[kind], kind))
+        parts.append(
+            flagged.select(
+                F.lit(kind).alias("kind"),
+                "feed_file",
+                "op_date",
+                "pos",
+                "document",
+                "is_first",
+                parse_ok(kind).alias("parse_ok"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def quarantined_operations(feeds: Feeds) -> DataFrame:
+    """Distinct operations whose needed values do not parse, with their raw text as JSON."""
+    parts = []
+    for kind in KINDS:
+        attrs = FEED_ATTRIBUTES[kind]
+        raw = F.to_json(F.struct(*[F.col(c) for c in attrs]), {"ignoreNullFields": "false"}) if attrs else F.lit("{}")
+        parts.append(
+            distinct_operations(feeds.ops[kind])
+            .where(~parse_ok(kind))
+            .select(F.lit(kind).alias("kind"), "feed_file", "op_date", "pos", "document", raw.alias("raw_values"))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# One wide row layout holding any feed row, used for day files that carry
+# every kind of operation of a feed day (``kind`` is "day" for a day element).
+LANDING_COLUMNS = ["kind", "feed_file", "op_date", "pos", "day_pos", "document"] + sorted(
+    {c for attrs in FEED_ATTRIBUTES.values() for c in attrs}
+)
+
+
+def landing_schema() -> T.StructType:
+    types = {"op_date": T.DateType(), "pos": T.IntegerType(), "day_pos": T.IntegerType()}
+    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in LANDING_COLUMNS])
+
+
+def to_landing_rows(feeds: Feeds) -> DataFrame:
+    """The feeds as wide landing rows (the inverse of :func:`from_landing_rows`)."""
+    null = {c: F.lit(None).cast(t.dataType) for c, t in ((f.name, f) for f in landing_schema().fields)}
+    day = feeds.days.select(
+        *[
+            F.lit("day").alias(c) if c == "kind" else (F.col(c) if c in ("feed_file", "op_date", "day_pos") else null[c].alias(c))
+            for c in LANDING_COLUMNS
+        ]
+    )
+    out = day
+    for kind in KINDS:
+        cols = set(COMMON + FEED_ATTRIBUTES[kind])
+        out = out.unionByName(
+            feeds.ops[kind].select(
+                *[F.lit(kind).alias(c) if c == "kind" else (F.col(c) if c in cols else null[c].alias(c)) for c in LANDING_COLUMNS]
+            )
+        )
+    return out
+
+
+def from_landing_rows(rows: DataFrame) -> Feeds:
+    """Split wide landing rows back into the feed-day list and the six feeds."""
+    days = rows.where(F.col("kind") == "day").select("feed_file", "op_date", "day_pos")
+    ops = {
+        kind: rows.where(F.col("kind") == kind).select(*COMMON, *FEED_ATTRIBUTES[kind])
+        for kind in KINDS
+    }
+    return Feeds(days, ops)
