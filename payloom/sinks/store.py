@@ -103,9 +103,14 @@ class VersionedTable:
             return []
         return sorted({r["version"] for r in commits.select("version").distinct().collect()})
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """Latest committed rows of every partition; None before the first commit."""
+    def read(self, schema: T.StructType | None = None, max_version: str | None = None) -> DataFrame | None:
+        """Latest committed rows of every partition; None before the first commit.
+
+        ``max_version`` ignores versions after it (not yet published).
+        """
         commits = self.commits()
+        if commits is not None and max_version is not None:
+            commits = commits.where(F.col("version") <= F.lit(max_version))
         if commits is None or commits.rdd.isEmpty():
             return None
         latest = (
