@@ -29,12 +29,14 @@ def parse_timestamp(text: Column) -> Column:
     The text must match one of the two accepted layouts exactly and name a real
     calendar date and time of day (``2026-02-30`` and ``25:61`` give null).
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int")
+    # One layout check, then fixed-position fields: much cheaper than a
+    # regular-expression extraction per field.
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
     return F.when(
         text.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 

@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 COMMITS = "_commits"
 
@@ -36,6 +37,16 @@ def work_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set from :func:`work_root` only when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -103,28 +114,49 @@ class VersionedTable:
             return []
         return sorted({r["version"] for r in commits.select("version").distinct().collect()})
 
+    def latest_attempts(self, max_version: str | None = None) -> dict[str, tuple[str, str]]:
+        """Partition value -> (version, attempt) holding its current rows.
+
+        The commit log is one small marker per write, read as table metadata.
+        """
+        commits = self.commits()
+        if commits is None:
+            return {}
+        if max_version is not None:
+            commits = commits.where(F.col("version") <= F.lit(max_version))
+        latest: dict[str, tuple[str, str]] = {}
+        for row in commits.collect():
+            for part in row["partitions"] or []:
+                key = (row["version"], row["attempt"])
+                if part not in latest or key > latest[part]:
+                    latest[part] = key
+        return latest
+
     def read(self, schema: T.StructType | None = None, max_version: str | None = None) -> DataFrame | None:
         """Latest committed rows of every partition; None before the first commit.
 
+        Only the attempt folders that hold current partitions are listed.
         ``max_version`` ignores versions after it (not yet published).
         """
-        commits = self.commits()
-        if commits is not None and max_version is not None:
-            commits = commits.where(F.col("version") <= F.lit(max_version))
-        if commits is None or commits.rdd.isEmpty():
+        latest = self.latest_attempts(max_version)
+        if not latest:
             return None
-        latest = (
-            commits.select("version", "attempt", F.explode("partitions").alias("_part"))
-            .groupBy("_part")
-            .agg(F.max(F.struct("version", "attempt")).alias("_latest"))
-            .select("_part", F.col("_latest.version").alias("_version"), F.col("_latest.attempt").alias("_attempt"))
-        )
+        attempts = sorted(set(latest.values()))
+        paths = [f"{self.path}/version={v}/attempt={a}" for v, a in attempts]
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        data = reader.parquet(f"{self.path}/version=*/attempt=*")
-        data = data.withColumn("_version", F.col("version").cast("string")).withColumn("_attempt", F.col("attempt").cast("string"))
-        data = data.withColumn("_part", F.col(self.partition_column).cast("string"))
-        kept = data.join(F.broadcast(latest), ["_part", "_version", "_attempt"])
+        try:
+            data = reader.parquet(*paths)
+        except AnalysisException:
+            return None
+        keep = self.spark.createDataFrame(
+            [(part, v, a) for part, (v, a) in latest.items()], "_part string, _version string, _attempt string"
+        )
+        data = (
+            data.withColumn("_version", F.col("version").cast("string"))
+            .withColumn("_attempt", F.col("attempt").cast("string"))
+            .withColumn("_part", F.col(self.partition_column).cast("string"))
+        )
+        kept = data.join(F.broadcast(keep), ["_part", "_version", "_attempt"])
         return kept.drop("_part", "_version", "_attempt", "version", "attempt")
-
