@@ -43,7 +43,7 @@ def pay_weeks(dates: DataFrame) -> DataFrame:
 
 
 def pay_months(weeks: DataFrame) -> DataFrame:
-    """Pay months of the reference calendar.
+    """Pay months of the first-Friday calendar.
 
     A week opens a month when its Friday is day 1 to 7 of a calendar month, or
     when it is the first week of all. The month ends on that calendar month's
@@ -108,7 +108,7 @@ def calendar(weeks: DataFrame, rules: Rules) -> DataFrame:
     Columns: week_start, week_end, opened_on, is_closed, month_start,
     month_end, week_count, opens_month.
     """
-    if rules.calendar == "reference":
+    if rules.calendar == "first_friday":
         linked = assign_weeks_to_months(weeks, pay_months(weeks))
     else:
         linked = weeks.join(contiguous_months(weeks), "week_start").withColumn(
@@ -127,7 +127,7 @@ def open_weekly_sheets(
     sequence and matched to the broadcast calendar by an equi join, so the work
     is proportional to the sheets produced.
 
-    In the reference calendar a sheet links to its week's month only when the
+    In the first-Friday calendar a sheet links to its week's month only when the
     employee holds that month's monthly sheet, i.e. was hired by the month's
     opening Thursday; a mid-month hire's weeks belong to no month.
     """
@@ -144,7 +144,7 @@ def open_weekly_sheets(
         "employee_id", "hired_on", "terminated_on", "hourly_rate", F.explode(thursdays).alias("opened_on")
     )
     sheets = per_employee.join(small(cal), "opened_on")
-    if rules.calendar == "reference":
+    if rules.calendar == "first_friday":
         linked = F.when(F.col("hired_on") <= F.date_sub("month_start", 1), F.col("month_start"))
     else:
         linked = F.col("month_start")
@@ -171,7 +171,7 @@ def open_monthly_sheets(weekly_sheets: DataFrame, rules: Rules) -> DataFrame:
     weekly sheets of month-opening weeks. In the contiguous calendar every
     employee with a week in a month gets its sheet.
     """
-    if rules.calendar == "reference":
+    if rules.calendar == "first_friday":
         return weekly_sheets.where(F.col("opens_month") & F.col("month_start").isNotNull()).select(
             "employee_id", "month_start"
         )

@@ -97,7 +97,7 @@ def pay_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def pay_months(spark: SparkSession, input_dir: str) -> DataFrame:
-    """month_start, month_end, week_count of the reference calendar."""
+    """month_start, month_end, week_count of the first-Friday calendar."""
     return plan(spark, input_dir).months
 
 

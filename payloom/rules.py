@@ -12,14 +12,14 @@ class Rules:
 
     ``calendar`` selects how pay weeks map to pay months:
 
-    * ``"reference"``: a month runs from the Friday that is day 1 to 7 of a
+    * ``"first_friday"``: a month runs from the Friday that is day 1 to 7 of a
       calendar month (or the very first pay week) to that calendar month's last
       Thursday; weeks straddling two months belong to none.
     * ``"contiguous"``: every week belongs to the calendar month of its closing
       Thursday, so months hold four or five weeks.
     """
 
-    calendar: str = "reference"
+    calendar: str = "first_friday"
     # Credit movement types: ordinary hours, normal overtime, double overtime.
     ordinary_movement: int = 1
     overtime_movement: int = 2
@@ -38,7 +38,7 @@ class Rules:
     admin_role: int = 1
 
     def __post_init__(self) -> None:
-        if self.calendar not in ("reference", "contiguous"):
+        if self.calendar not in ("first_friday", "contiguous"):
             raise ValueError(f"unknown calendar mode {self.calendar!r}")
 
 

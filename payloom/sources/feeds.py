@@ -4,7 +4,7 @@ Each feed arrives as flattened rows ``(feed_file, op_date, pos, document,
 ...raw attribute text)``. A file may be delivered twice, so rows equal in
 ``(feed_file, op_date, pos)`` are one operation. Within a feed day only the
 first operation of a kind per document counts (lowest ``(feed_file, pos)``);
-later ones are dropped, as the source system does.
+later ones of that day are dropped.
 """
 
 from __future__ import annotations

@@ -19,13 +19,16 @@ def test_versioned_table_replaces_partitions(spark):
     table.write(first, "b000000000001")
     second = spark.createDataFrame([("2026-01-02", 20)], "day string, v int")
     table.write(second, "b000000000002", ["2026-01-02", "2026-01-03"])
-    rows = sorted(tuple(r) for r in table.read().select("day", "v").collect())
-    assert rows == [("2026-01-01", 1), ("2026-01-02", 20)]
-    as_of_first = sorted(tuple(r) for r in table.read(max_version="b000000000001").select("day", "v").collect())
+    def rows(df):
+        # Partition values come back typed (dates here); compare them as text.
+        return sorted((str(r["day"]), r["v"]) for r in df.collect())
+
+    assert rows(table.read()) == [("2026-01-01", 1), ("2026-01-02", 20)]
+    as_of_first = rows(table.read(max_version="b000000000001"))
     assert as_of_first == [("2026-01-01", 1), ("2026-01-02", 2)]
     # A retried version supersedes its earlier attempt instead of adding to it.
     table.write(second, "b000000000002", ["2026-01-02"])
-    assert table.read().where(F.col("day") == "2026-01-02").count() == 1
+    assert table.read().where(F.col("day").cast("string") == "2026-01-02").count() == 1
 
 
 def test_statement_json_round_trip(spark, sf0001):
