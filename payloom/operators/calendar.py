@@ -178,13 +178,10 @@ def open_monthly_sheets(weekly_sheets: DataFrame, rules: Rules) -> DataFrame:
     return weekly_sheets.where(F.col("month_start").isNotNull()).select("employee_id", "month_start").distinct()
 
 
-def assign_shifts(shift_survivors: DataFrame, weekly_sheets: DataFrame, catalog: Catalog) -> DataFrame:
-    """Shift of each weekly sheet, from the assignment made the Thursday before.
-
-    An assignment counts when dated on a Thursday, naming the week that starts
-    the next day, naming a catalog shift, and finding the employee's sheet.
-    """
-    requests = (
+def shift_requests(shift_survivors: DataFrame, catalog: Catalog) -> DataFrame:
+    """Valid shift requests: dated on a Thursday, for the week starting the next
+    day, naming a catalog shift. At most one per employee and week."""
+    return (
         shift_survivors.where(is_thursday(F.col("op_date")))
         .withColumn("_week", parse_date(F.col("week_start")))
         .where(F.col("_week") == F.date_add("op_date", 1))
@@ -198,4 +195,12 @@ def assign_shifts(shift_survivors: DataFrame, weekly_sheets: DataFrame, catalog:
             "end_minute",
         )
     )
+
+
+def assign_shifts(shift_survivors: DataFrame, weekly_sheets: DataFrame, catalog: Catalog) -> DataFrame:
+    """Shift of each weekly sheet, from the assignment made the Thursday before.
+
+    An assignment counts when it is a valid request and finds the employee's sheet.
+    """
+    requests = shift_requests(shift_survivors, catalog)
     return requests.join(weekly_sheets.select("employee_id", "week_start"), ["employee_id", "week_start"], "left_semi")

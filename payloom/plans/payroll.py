@@ -168,9 +168,15 @@ class PayrollPlan:
 
     # Attendance and earnings ---------------------------------------------
 
+    @cached_property
+    def shift_requests(self) -> DataFrame:
+        return calendar.shift_requests(self.survivors("shift"), self.catalog)
+
     @cached_property
     def employee_weeks(self) -> DataFrame:
-        return attendance.employee_weeks(self.weekly_sheets, self.shifts)
+        # Joining sheets to the requests directly keeps only requests with a
+        # sheet, as assign_shifts does, with one join fewer.
+        return attendance.employee_weeks(self.weekly_sheets, self.shift_requests)
 
     @cached_property
     def punches(self) -> DataFrame:
