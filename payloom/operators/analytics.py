@@ -361,3 +361,38 @@ def payroll_invariant_check(closed: DataFrame, balance: DataFrame, gross: DataFr
         )
     )
     return net.unionByName(bal).unionByName(month).unionByName(outcome)
+
+
+def deduction_history_by_employee(intervals: DataFrame, charged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every enrolment interval with the weeks it was charged and the total deducted.
+
+    A closed week charges one interval per type (the earliest created); this
+    report attributes each deduction line to that interval, so overlapping or
+    ended enrolments show which one was actually charged. Intervals never
+    charged show zero weeks.
+    """
+    key = ["employee_id", "deduction_type_id", "valid_from", "feed_file", "pos"]
+    lines = charged.select(*key, "week_start").join(
+        ledger.select("employee_id", "week_start", "deduction_type_id", "amount"),
+        ["employee_id", "week_start", "deduction_type_id"],
+    )
+    per_interval = lines.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("weeks_charged"),
+        money_sum(F.col("amount")).alias("amount_charged"),
+        F.min("week_start").alias("first_week"),
+        F.max("week_start").alias("last_week"),
+    )
+    # Mandatory enrolments have no feed position, so match keys null-safely.
+    h = per_interval.select(*[F.col(c).alias(f"_h_{c}") for c in key], "weeks_charged", "amount_charged", "first_week", "last_week")
+    match = None
+    for c in key:
+        cond = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
+        match = cond if match is None else match & cond
+    return intervals.join(h, match, "left").select(
+        *key,
+        "valid_to",
+        F.coalesce(F.col("weeks_charged"), F.lit(0)).cast("bigint").alias("weeks_charged"),
+        F.coalesce(F.col("amount_charged"), zero_money()).alias("amount_charged"),
+        "first_week",
+        "last_week",
+    )

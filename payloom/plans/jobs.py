@@ -469,3 +469,9 @@ def export_statement_json(spark: SparkSession, input_dir: str) -> DataFrame:
         reports.weekly_deduction_detail(p.deduction_ledger, p.catalog),
         reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
     )
+
+
+def deduction_history_by_employee(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each enrolment interval with the weeks it was charged and the total deducted."""
+    p = plan(spark, input_dir)
+    return analytics.deduction_history_by_employee(p.intervals, p.charged, p.deduction_ledger)

@@ -165,7 +165,8 @@ intervals AS (
   FROM (SELECT * FROM mand UNION ALL SELECT * FROM enr) i),
 chg AS (
   SELECT ws.employee_id, ws.week_start, ws.week_end, ws.week_count, ws.month_start,
-         i.deduction_type_id, i.is_percent, i.rate, i.monthly_amount
+         i.deduction_type_id, i.is_percent, i.rate, i.monthly_amount,
+         i.valid_from, i.feed_file, i.pos
   FROM wsheets ws JOIN intervals i
     ON i.employee_id = ws.employee_id AND i.valid_from <= ws.week_end
    AND (i.valid_to IS NULL OR i.valid_to >= ws.week_end)
@@ -687,3 +688,14 @@ SELECT employee_id, op_date, feed_file, pos, week_start, CASE WHEN is_double THE
        CAST(overtime_hours * hourly_rate * CASE WHEN is_double THEN 2.0 ELSE 1.5 END AS DECIMAL(19,4))
 FROM hrs WHERE has_overtime
 """
+
+DEDUCTION_HISTORY_BY_EMPLOYEE_SQL = PAYROLL_CTES + """
+SELECT i.employee_id, i.deduction_type_id, i.valid_from, i.feed_file, i.pos, i.valid_to,
+       count(l.amount) AS weeks_charged, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(19,4)) AS amount_charged,
+       min(l.week_start) AS first_week, max(l.week_start) AS last_week
+FROM intervals i
+LEFT JOIN chg c ON c.employee_id = i.employee_id AND c.deduction_type_id = i.deduction_type_id
+  AND c.valid_from = i.valid_from AND c.feed_file IS NOT DISTINCT FROM i.feed_file AND c.pos IS NOT DISTINCT FROM i.pos
+LEFT JOIN ledger l ON l.employee_id = c.employee_id AND l.week_start = c.week_start AND l.deduction_type_id = c.deduction_type_id
+GROUP BY i.employee_id, i.deduction_type_id, i.valid_from, i.feed_file, i.pos, i.valid_to
+"""
