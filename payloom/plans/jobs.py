@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from payloom.operators import analytics, audit, close, employees, reports
 from payloom.plans import recompute
 from payloom.plans.payroll import PayrollPlan
-from payloom.sinks import statements
+from payloom.sinks import feed_store, statements
+from payloom.sinks.store import new_run_dir, write_table
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
@@ -59,8 +60,16 @@ def first_operation_per_day(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ingest_operation_feed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """kind, feed_file, op_date, pos, document, is_first, parse_ok per distinct operation."""
-    return plan(spark, input_dir).ingested_operations
+    """kind, feed_file, op_date, pos, document, is_first, parse_ok per distinct operation.
+
+    Stores the typed feeds by feed date, the quarantine and the feed dates in a
+    new run folder and returns the stored operation list.
+    """
+    root = new_run_dir(spark, "ingest")
+    paths = feed_store.write_ingested_feed(read_feeds(spark, input_dir), root)
+    return spark.read.parquet(paths["operations"]).select(
+        "kind", "feed_file", "op_date", "pos", "document", "is_first", "parse_ok"
+    )
 
 
 # Employees -------------------------------------------------------------------
@@ -374,9 +383,14 @@ def top_overtime_employees(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bank_payment_file(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Payment instructions for closed weeks with positive net."""
+    """Payment instructions for closed weeks with positive net; writes one file per pay date."""
     p = plan(spark, input_dir)
-    return analytics.bank_payment_file(p.closed_weeks, p.current_records)
+    root = new_run_dir(spark, "payments")
+    payments = analytics.bank_payment_file(p.closed_weeks, p.current_records)
+    write_table(payments, root)
+    stored = spark.read.parquet(root)
+    feed_store.write_payment_files(stored, f"{root}-files")
+    return stored
 
 
 def failed_logins_by_ip_day(spark: SparkSession, input_dir: str) -> DataFrame:

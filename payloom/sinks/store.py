@@ -53,12 +53,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/payloom/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def cluster_for_write(df: DataFrame, partition_by: list[str], files_per_partition: int = 1) -> DataFrame:
+    """Gather each output partition's rows before a partitioned write.
+
+    Without this every task writes a file for every partition value it holds.
+    ``files_per_partition`` spreads one value over that many tasks by a hash
+    of the row, for partitions too large for one task.
+    """
+    keys = [F.col(c) for c in partition_by]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    return df.repartition(*keys)
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, files_per_partition: int = 1
+) -> None:
     """Write a table to a new folder; fails rather than touch existing data."""
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.transform(lambda d: cluster_for_write(d, partition_by, files_per_partition)).write.mode(
+            "errorifexists"
+        ).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 _COMMIT_SCHEMA = T.StructType(
@@ -96,7 +113,9 @@ class VersionedTable:
         if partitions is None:
             partitions = [r[0] for r in df.select(self.partition_column).distinct().collect()]
         target = f"{self.path}/version={version}/attempt={attempt}"
-        df.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
+        cluster_for_write(df, [self.partition_column]).write.mode("errorifexists").partitionBy(
+            self.partition_column
+        ).parquet(target)
         marker = self.spark.createDataFrame(
             [(version, attempt, [str(p) for p in partitions])], _COMMIT_SCHEMA
         )
