@@ -396,3 +396,26 @@ def deduction_history_by_employee(intervals: DataFrame, charged: DataFrame, ledg
         "first_week",
         "last_week",
     )
+
+
+def hours_by_employee_month(earnings: DataFrame) -> DataFrame:
+    """Hours and pay per employee and calendar month, by pay category.
+
+    The monthly view of the weekly statements: months follow the calendar of
+    each line's feed date, so weeks straddling two months are split.
+    """
+    def hours(movement: int):
+        return F.sum(F.when(F.col("movement_type") == movement, F.col("hours")).otherwise(0)).cast("bigint")
+
+    def pay(movement: int):
+        return money_sum(F.when(F.col("movement_type") == movement, F.col("amount")).otherwise(zero_money()))
+
+    return earnings.groupBy("employee_id", F.trunc("op_date", "month").alias("month")).agg(
+        hours(1).alias("ordinary_hours"),
+        hours(2).alias("overtime_hours"),
+        hours(3).alias("double_hours"),
+        pay(1).alias("ordinary_amount"),
+        pay(2).alias("overtime_amount"),
+        pay(3).alias("double_amount"),
+        money_sum(F.col("amount")).alias("total_amount"),
+    )

@@ -489,3 +489,8 @@ def deduction_history_by_employee(spark: SparkSession, input_dir: str) -> DataFr
     """Each enrolment interval with the weeks it was charged and the total deducted."""
     p = plan(spark, input_dir)
     return analytics.deduction_history_by_employee(p.intervals, p.charged, p.deduction_ledger)
+
+
+def hours_by_employee_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ordinary, overtime and double-time hours and pay per employee and calendar month."""
+    return analytics.hours_by_employee_month(plan(spark, input_dir).earnings)

@@ -699,3 +699,15 @@ LEFT JOIN chg c ON c.employee_id = i.employee_id AND c.deduction_type_id = i.ded
 LEFT JOIN ledger l ON l.employee_id = c.employee_id AND l.week_start = c.week_start AND l.deduction_type_id = c.deduction_type_id
 GROUP BY i.employee_id, i.deduction_type_id, i.valid_from, i.feed_file, i.pos, i.valid_to
 """
+
+HOURS_BY_EMPLOYEE_MONTH_SQL = PAYROLL_CTES + """
+SELECT employee_id, CAST(date_trunc('month', op_date) AS DATE) AS month,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 1), 0) AS BIGINT) AS ordinary_hours,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 2), 0) AS BIGINT) AS overtime_hours,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 3), 0) AS BIGINT) AS double_hours,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 1), 0) AS DECIMAL(19,4)) AS ordinary_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 2), 0) AS DECIMAL(19,4)) AS overtime_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 3), 0) AS DECIMAL(19,4)) AS double_amount,
+  CAST(sum(amount) AS DECIMAL(19,4)) AS total_amount
+FROM earn GROUP BY 1, 2
+"""
