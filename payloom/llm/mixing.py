@@ -18,6 +18,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """``target`` words for each row (``source``, ``source_size``) of a table of sources.
 
@@ -46,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 7, keep: list[str] | None = None) -> DataFrame:
     """How many words a mix takes from each document.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``. Within a
@@ -59,7 +63,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
     reruns agree. A null source is a source of its own, last in order; a null or empty text has
     size 0 and gives 0 words; repeated rows count as often as they stand in the table.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key(seed).alias("key"))
     sized = sized.withColumn("range", F.pmod(F.shiftright("key", 32), F.lit(RANGES)).cast("int"))
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, max_epochs)
@@ -78,12 +82,29 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
         placed.alias("d")
         .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.range") == F.col("p.range")))
         .select(
-            "doc_id", "d.source", "size", "source_size", "target",
+            *(keep or ["doc_id"]), "d.source", "size", "source_size", "target",
             (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"),
         )
     )
 
 
+def draw_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
+    """The mix itself: a row for each ``epoch`` (from 1) in which a document is taken.
+
+    All columns of ``docs`` stay. Where a source's budget ends inside a document, ``text`` has the
+    words up to there, joined by single spaces. ``epoch_words`` is what the row counts for.
+    Documents that the mix takes nothing of are left out; repeated rows become further epochs.
+    """
+    taken = mix_sources(docs, weights, max_epochs, seed, keep=["key"]).filter("taken > 0")
+    taken = taken.groupBy("key").agg(F.sum("taken").alias("taken"), F.first("size").alias("size"))
+    drawn = docs.withColumn("key", _key(seed)).join(taken, "key").dropDuplicates(["key"])
+    epochs = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
+    cut = F.array_join(F.slice(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""), F.lit(1), words.cast("int")), " ")
+    text = F.when(words < F.col("size"), cut).otherwise(F.col("text")).alias("text")
+    return epochs.select(*[text if c == "text" else c for c in docs.columns], "epoch", words.alias("epoch_words"))
+
+
 def mix_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     return mix_sources(spark.read.parquet(f"{input_dir}/documents.parquet"))
