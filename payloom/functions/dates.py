@@ -14,11 +14,11 @@ SUNDAY = 1
 THURSDAY = 5
 
 # Raw timestamps arrive as ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss``.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):([0-5]\d):([0-5]\d)\z"
 # Raw dates arrive as ``yyyy-MM-dd``.
-DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})$"
+DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # A plain decimal number such as ``4550.00`` or ``0``.
-DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 _MINUTE_EPOCH = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 
@@ -112,8 +112,9 @@ def text_iso_date(day: Column) -> Column:
 
 
 def text_iso_instant(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.replace(F.substring(ts.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
 
 
 def text_clock(ts: Column) -> Column:
-    return F.date_format(ts, "HH:mm:ss")
+    # Not date_format: that reads a wall clock in the session's zone, where some hours don't exist.
+    return F.substring(ts.cast("string"), 12, 8)

@@ -11,6 +11,7 @@ leaves nothing visible.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -53,25 +54,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/payloom/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def cluster_for_write(df: DataFrame, partition_by: list[str], files_per_partition: int = 1) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Gather each output partition's rows before a partitioned write.
 
-    Without this every task writes a file for every partition value it holds.
-    ``files_per_partition`` spreads one value over that many tasks by a hash
-    of the row, for partitions too large for one task.
+    Without this every task writes a file for every partition value it holds. Adaptive execution
+    splits a value that is larger than ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over
+    several tasks and files.
     """
-    keys = [F.col(c) for c in partition_by]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
-    return df.repartition(*keys)
+    return df.hint("rebalance", *partition_by)
 
 
-def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, files_per_partition: int = 1
-) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table to a new folder; fails rather than touch existing data."""
     if partition_by:
-        df.transform(lambda d: cluster_for_write(d, partition_by, files_per_partition)).write.mode(
+        df.transform(lambda d: cluster_for_write(d, partition_by)).write.mode(
             "errorifexists"
         ).partitionBy(*partition_by).parquet(path)
     else:
@@ -109,7 +105,8 @@ class VersionedTable:
         When ``partitions`` is None the distinct partition values of ``df``
         are replaced. A partition listed but absent from ``df`` becomes empty.
         """
-        attempt = "a" + uuid.uuid4().hex
+        # Attempts sort by time, so that a repeated write of a version replaces the earlier one.
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         if partitions is None:
             partitions = [r[0] for r in df.select(self.partition_column).distinct().collect()]
         target = f"{self.path}/version={version}/attempt={attempt}"
@@ -122,10 +119,13 @@ class VersionedTable:
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMITS}/{version}-{attempt}")
 
     def commits(self) -> DataFrame | None:
+        """The commit log; None only while no commit has been made. Other failures surface."""
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/{COMMITS}/*")
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def committed_versions(self) -> list[str]:
         commits = self.commits()
@@ -165,10 +165,7 @@ class VersionedTable:
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        try:
-            data = reader.parquet(*paths)
-        except AnalysisException:
-            return None
+        data = reader.parquet(*paths)
         keep = self.spark.createDataFrame(
             [(part, v, a) for part, (v, a) in latest.items()], "_part string, _version string, _attempt string"
         )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.functions.dates import week_start_of
 from payloom.functions.money import money_sum
 from payloom.sinks.store import VersionedTable
 
@@ -24,19 +25,18 @@ LINE_SCHEMA = (
 
 def weekly_partials(lines: DataFrame) -> DataFrame:
     """Gross and hours by category per employee and Friday-to-Thursday week."""
-    week = F.window(F.col("op_date").cast("timestamp"), "7 days", startTime="1 day")
 
     def hours(movement: int):
         return F.sum(F.when(F.col("movement_type") == movement, F.col("hours")).otherwise(0)).cast("bigint")
 
-    return lines.groupBy("employee_id", week.alias("w")).agg(
+    return lines.groupBy("employee_id", week_start_of(F.col("op_date")).alias("week_start")).agg(
         money_sum(F.col("amount")).alias("gross"),
         hours(1).alias("ordinary_hours"),
         hours(2).alias("overtime_hours"),
         hours(3).alias("double_hours"),
     ).select(
         "employee_id",
-        F.to_date(F.col("w.start")).alias("week_start"),
+        "week_start",
         "gross",
         "ordinary_hours",
         "overtime_hours",
