@@ -131,7 +131,8 @@ def extract(page: str, weights: Weights) -> str:
         total += sum(weights.tags.get(t, -0.1) for t in piece.tags if t != " ")
         if total <= 0:
             total, start = 0.0, i
-        total += score * len(piece.text.split())
+        if score > 0 or not WITHIN.intersection(piece.names):  # an advert inside an article doesn't end it
+            total += score * len(piece.text.split())
         if total > best:
             best, region = total, (start, i + 1)
     blocks: list[list[str]] = []
