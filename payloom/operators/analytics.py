@@ -8,7 +8,7 @@ holds a whole month of employees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import is_sunday, parse_timestamp
@@ -398,19 +398,15 @@ def deduction_history_by_employee(intervals: DataFrame, charged: DataFrame, ledg
     )
 
 
-def hours_by_employee_month(earnings: DataFrame) -> DataFrame:
-    """Hours and pay per employee and calendar month, by pay category.
-
-    The monthly view of the weekly statements: months follow the calendar of
-    each line's feed date, so weeks straddling two months are split.
-    """
+def _hours_and_pay() -> list[Column]:
+    """Sums of hours and pay of earnings lines by pay category, and of all pay."""
     def hours(movement: int):
         return F.sum(F.when(F.col("movement_type") == movement, F.col("hours")).otherwise(0)).cast("bigint")
 
     def pay(movement: int):
         return money_sum(F.when(F.col("movement_type") == movement, F.col("amount")).otherwise(zero_money()))
 
-    return earnings.groupBy("employee_id", F.trunc("op_date", "month").alias("month")).agg(
+    return [
         hours(1).alias("ordinary_hours"),
         hours(2).alias("overtime_hours"),
         hours(3).alias("double_hours"),
@@ -418,4 +414,23 @@ def hours_by_employee_month(earnings: DataFrame) -> DataFrame:
         pay(2).alias("overtime_amount"),
         pay(3).alias("double_amount"),
         money_sum(F.col("amount")).alias("total_amount"),
-    )
+    ]
+
+
+def hours_by_employee_month(earnings: DataFrame) -> DataFrame:
+    """Hours and pay per employee and calendar month, by pay category.
+
+    The monthly view of the weekly statements: months follow the calendar of
+    each line's feed date, so weeks straddling two months are split.
+    """
+    return earnings.groupBy("employee_id", F.trunc("op_date", "month").alias("month")).agg(*_hours_and_pay())
+
+
+def pay_month_hours_by_employee(earnings: DataFrame, weekly_sheets: DataFrame) -> DataFrame:
+    """Hours and pay per employee and pay month, by pay category.
+
+    Each line follows its weekly sheet. Lines of sheets without a pay month form
+    a row with a null month, so that an employee's rows add up to all their pay.
+    """
+    months = weekly_sheets.select("employee_id", "week_start", "month_start")
+    return earnings.join(months, ["employee_id", "week_start"]).groupBy("employee_id", "month_start").agg(*_hours_and_pay())

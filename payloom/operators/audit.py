@@ -134,7 +134,7 @@ def resolved_survivors(plan) -> dict[str, DataFrame]:
     )
 
     sheets = plan.weekly_sheets.select(
-        F.col("employee_id").alias("document"), F.col("week_start").alias("_week"), F.lit(True).alias("_has_sheet")
+        F.col("employee_id").alias("document"), F.col("week_start").alias("_week"), F.col("opened_on").alias("_opened_on")
     )
     shifts = (
         _hired(plan.survivors("shift"), plan.accepted_hires)
@@ -147,7 +147,7 @@ def resolved_survivors(plan) -> dict[str, DataFrame]:
         (~F.col("hired"), CODE_NOT_FOUND, "employee not hired by the feed date"),
         (F.col("_week").isNull(), CODE_INVALID, "unreadable week start"),
         (F.col("shift_type_id").isNull(), CODE_INVALID, "unknown shift"),
-        (F.col("_has_sheet").isNull(), CODE_INVALID, "no weekly sheet starting that day"),
+        (F.coalesce(F.col("_opened_on") > F.col("op_date"), F.lit(True)), CODE_INVALID, "no weekly sheet open for that week yet"),
         default=(CODE_OK, "shift assigned"),
     )
     out["shift"] = shifts.select(

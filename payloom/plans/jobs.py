@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.operators import analytics, audit, close, employees, reports
+from payloom.operators import access, analytics, audit, close, employees, journal, reports
 from payloom.plans import recompute
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
-from payloom.sinks.store import new_run_dir, write_table
+from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
@@ -494,3 +494,26 @@ def deduction_history_by_employee(spark: SparkSession, input_dir: str) -> DataFr
 def hours_by_employee_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ordinary, overtime and double-time hours and pay per employee and calendar month."""
     return analytics.hours_by_employee_month(plan(spark, input_dir).earnings)
+
+
+def pay_month_hours_by_employee(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ordinary, overtime and double-time hours and pay per employee and pay month."""
+    p = plan(spark, input_dir)
+    return analytics.pay_month_hours_by_employee(p.earnings, p.weekly_sheets)
+
+
+def portal_access_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Portal requests that the role rules should have refused, with the rule broken."""
+    p = plan(spark, input_dir)
+    return access.portal_access_breaches(p.requests, p.accounts, p.rules)
+
+
+def payroll_journal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The balanced journal of closed weeks per closing date and position; stored once it balances."""
+    p = plan(spark, input_dir)
+    ensure_checkpoint_dir(spark)
+    entries = journal.payroll_journal(p.closed_weeks, p.earnings, p.deduction_ledger, p.weeks, p.accepted_hires).checkpoint()
+    journal.check_balanced(entries)
+    path = new_run_dir(spark, "journal")
+    write_table(entries, path)
+    return spark.read.parquet(path)

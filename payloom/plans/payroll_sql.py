@@ -346,7 +346,8 @@ survivor_codes AS (
          WHEN NOT (regexp_full_match(s.week_start, '\d{4}-\d{2}-\d{2}') AND try_strptime(s.week_start, '%Y-%m-%d') IS NOT NULL) THEN 50008
          WHEN NOT EXISTS (SELECT 1 FROM shift_lookup st WHERE lower(rtrim(st.name)) = lower(rtrim(s.shift_name))) THEN 50008
          WHEN NOT EXISTS (SELECT 1 FROM wsheets ws WHERE ws.employee_id = s.document
-                          AND ws.week_start = CAST(try_strptime(s.week_start, '%Y-%m-%d') AS DATE)) THEN 50008
+                          AND ws.week_start = CAST(try_strptime(s.week_start, '%Y-%m-%d') AS DATE)
+                          AND ws.week_start <= s.op_date + 1) THEN 50008
          ELSE 0 END
   FROM shift_s s
   UNION ALL
@@ -711,3 +712,52 @@ SELECT employee_id, CAST(date_trunc('month', op_date) AS DATE) AS month,
   CAST(sum(amount) AS DECIMAL(19,4)) AS total_amount
 FROM earn GROUP BY 1, 2
 """
+
+PAY_MONTH_HOURS_BY_EMPLOYEE_SQL = PAYROLL_CTES + """
+SELECT e.employee_id, s.month_start,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 1), 0) AS BIGINT) AS ordinary_hours,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 2), 0) AS BIGINT) AS overtime_hours,
+  CAST(coalesce(sum(hours) FILTER (WHERE movement_type = 3), 0) AS BIGINT) AS double_hours,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 1), 0) AS DECIMAL(19,4)) AS ordinary_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 2), 0) AS DECIMAL(19,4)) AS overtime_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE movement_type = 3), 0) AS DECIMAL(19,4)) AS double_amount,
+  CAST(sum(amount) AS DECIMAL(19,4)) AS total_amount
+FROM earn e JOIN (SELECT employee_id, week_start, month_start FROM wsheets) s
+  ON s.employee_id = e.employee_id AND s.week_start = e.week_start
+GROUP BY 1, 2
+"""
+
+PAYROLL_JOURNAL_SQL = PAYROLL_CTES + """,
+posted AS (
+  SELECT employee_id, week_start, 'earning' AS entry, movement_type AS type_id, amount AS debit, 0 AS credit FROM earn
+  UNION ALL SELECT employee_id, week_start, 'deduction', deduction_type_id, 0, amount FROM ledger
+  UNION ALL SELECT employee_id, week_start, 'net_pay', NULL, 0, net FROM closed_net)
+SELECT c.week_end AS posting_date, m.position, p.entry, CAST(p.type_id AS INTEGER) AS type_id,
+       CAST(sum(p.debit) AS DECIMAL(19,4)) AS debit, CAST(sum(p.credit) AS DECIMAL(19,4)) AS credit
+FROM posted p
+JOIN closed_net c ON c.employee_id = p.employee_id AND c.week_start = p.week_start AND c.is_closed
+JOIN emp m ON m.employee_id = p.employee_id
+GROUP BY 1, 2, 3, 4
+"""
+
+PORTAL_ACCESS_BREACHES_SQL = PAYROLL_CTES + """,
+holders AS (
+  SELECT lower(username) AS who, role, CAST(NULL AS VARCHAR) AS employee_id FROM accounts
+  UNION ALL SELECT lower(username), 2, employee_id FROM emp),
+asked AS (
+  SELECT *, last_value(CASE WHEN kind = 'impersonate' THEN 'as ' || coalesce(employee_id, '') WHEN kind = 'logout' THEN 'out' END IGNORE NULLS)
+    OVER (PARTITION BY lower(actor) ORDER BY requested_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS session
+  FROM portal_requests),
+judged AS (
+  SELECT request_id, requested_at, kind, actor, employee_id,
+    CASE WHEN lower(actor) NOT IN (SELECT who FROM holders WHERE who IS NOT NULL) THEN 'unknown_actor'
+         WHEN kind = 'logout' THEN NULL
+         WHEN kind IN ('employee_search', 'impersonate')
+           THEN CASE WHEN lower(actor) NOT IN (SELECT who FROM holders WHERE role = 1 AND who IS NOT NULL) THEN 'not_admin' END
+         WHEN EXISTS (SELECT 1 FROM holders h WHERE h.who = lower(a.actor) AND h.employee_id = a.employee_id) THEN NULL
+         WHEN lower(actor) NOT IN (SELECT who FROM holders WHERE role = 1 AND who IS NOT NULL) THEN 'other_employee'
+         WHEN coalesce(session = 'as ' || employee_id, FALSE) THEN NULL
+         ELSE 'not_impersonating' END AS breach
+  FROM asked a)
+SELECT request_id, requested_at, kind, actor, employee_id, breach FROM judged WHERE breach IS NOT NULL
+"""
