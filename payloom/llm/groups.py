@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from payloom.llm.shared import stored
 
-#: Pairs compared at once, and members of a bucket that one group holds; larger buckets are
-#: compared block by block.
+#: Pairs compared at once, and members of a bucket that one block holds; larger buckets are
+#: compared block by block, each two blocks in a group of their own.
 PAIRS, BLOCK = 1 << 17, 1024
 
 GROUPS = "key long, band int, block int, other int, mine int, item long, signature binary"
@@ -81,45 +81,39 @@ def similar_groups(items: DataFrame, bands: int, width: int, alike: Callable[[np
     ``items`` has a distinct ``item`` and a ``signature`` of ``bands`` times ``width`` bytes. Items
     that share a band meet in its bucket. Those that have a partner there, which they didn't meet
     in an earlier band and whose signature is ``alike``, stay. A bucket of more than ``BLOCK``
-    of them becomes a group for each pair of blocks, so no task holds a large bucket's texts.
+    items is dealt into blocks, and each two of them meet in a group of their own, so no task
+    holds or compares a large bucket.
     """
     numbers = F.sequence(F.lit(0), F.lit(bands - 1))
     hashes = F.transform(numbers, lambda t: F.xxhash64(t, F.substring("signature", t * width + 1, F.lit(width))))
     keys = items.select("item", F.posexplode(hashes).alias("band", "key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    met = keys.join(shared, "key").join(items.select("item", "signature"), "item").select("key", "band", "item", "signature")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = shared.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    met = (
+        keys.join(blocks, "key").withColumn("mine", F.pmod(F.hash("item"), "blocks"))
+        .select("key", "band", "item", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+        .select("key", "band", F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other"), "mine", "item")
+        .join(items.select("item", "signature"), "item")
+    )
+    order = ["key", "block", "other"]
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"]):
-            marks, band = signatures(table["signature"]), table["band"].to_numpy()
-            sizes = np.diff(np.append(_group_starts(table, ["key"]), table.num_rows))
+        for table in whole_groups(batches, order):
+            marks, band, mine = signatures(table["signature"]), table["band"].to_numpy(), table["mine"].to_numpy()
+            across = table["block"].to_numpy() != table["other"].to_numpy()
+            sizes = np.diff(np.append(_group_starts(table, order), table.num_rows))
             needed = np.zeros(table.num_rows, dtype=bool)
             for a, b in pairs_within(sizes):
-                near = alike(marks[a], marks[b])
+                near = alike(marks[a], marks[b]) & ~(across[a] & (mine[a] == mine[b]))
                 a, b = a[near], b[near]
                 here = found_here(marks, a, b, band, width)
                 needed[a[here]] = needed[b[here]] = True
             table = table.filter(pa.array(needed))
             if table.num_rows:
-                yield from _blocks(table).to_batches()
-
-    order = ["key", "item"]
-    return met.repartition("key").sortWithinPartitions(*order).mapInArrow(promising, GROUPS)
-
-
-def _blocks(table: pa.Table) -> pa.Table:
-    """Rows once for each pair of blocks that their own block is in."""
-    first = _group_starts(table, ["key"])
-    sizes = np.diff(np.append(first, table.num_rows))
-    mine = (np.arange(table.num_rows) - np.repeat(first, sizes)) // BLOCK
-    blocks = np.repeat(-(-sizes // BLOCK), sizes)
-    rows = np.repeat(np.arange(table.num_rows), blocks)
-    other = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    own = mine[rows]
-    columns = {"block": np.minimum(own, other), "other": np.maximum(own, other), "mine": own}
-    table = table.take(pa.array(rows))
-    parts = [table["key"], table["band"], *(pa.array(c.astype(np.int32)) for c in columns.values()), table["item"], table["signature"]]
-    return pa.Table.from_arrays(parts, names=["key", "band", *columns, "item", "signature"])
+                yield from table.to_batches()
+
+    columns = [field.split()[0] for field in GROUPS.split(", ")]
+    return met.repartition(*order).sortWithinPartitions(*order, "item").select(columns).mapInArrow(promising, GROUPS)
 
 
 def seen_bits(items: DataFrame, size: int = 26) -> np.ndarray:
