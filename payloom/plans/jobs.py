@@ -4,7 +4,10 @@
 ``feed_days``, the six operation feeds (``hire_ops``, ``termination_ops``,
 ``enrol_ops``, ``unenrol_ops``, ``shift_ops``, ``punch_ops``),
 ``employee_edits``, ``login_attempts`` and ``portal_requests``. Each job
-returns a lazy DataFrame with the columns documented on it.
+returns a DataFrame with the columns documented on it.
+
+Jobs that store their result take a ``root`` too: a folder that doesn't hold these tables yet, by
+default a new one below ``spark.checkpoint.dir``. They return what they stored.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
 from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
 from payloom.rules import KINDS, Rules
-from payloom.sources.catalog import load_catalog_rows, read_catalog
+from payloom.sources.catalog import CATALOG_LISTS, load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
 
 
@@ -26,12 +29,23 @@ def plan(spark: SparkSession, input_dir: str, **kwargs) -> PayrollPlan:
     return PayrollPlan.from_directory(spark, input_dir, **kwargs)
 
 
+def _stored(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    write_table(df, f"{root}/{table}", partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{table}").select(df.columns)
+
+
 # Catalog and feed ------------------------------------------------------------
 
 
-def load_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """catalog, entry_key, name, movement_id: every element of the eight catalog lists."""
-    return load_catalog_rows(read_catalog(spark, f"{input_dir}/payroll_catalog.parquet"))
+def load_catalog(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """catalog, entry_key, name, movement_id: every element of the eight catalog lists.
+
+    Stores each list as a typed table of its name, deduction types with their movement id.
+    """
+    catalog, root = read_catalog(spark, f"{input_dir}/payroll_catalog.parquet"), root or new_run_dir(spark, "catalog")
+    for name in CATALOG_LISTS:
+        write_table(catalog.resolved_deduction_types if name == "deduction_types" else catalog.entries(name), f"{root}/{name}")
+    return load_catalog_rows(catalog)
 
 
 def resolve_deduction_types(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,11 +89,12 @@ def ingest_operation_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 # Employees -------------------------------------------------------------------
 
 
-def hire_employees(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The employee table: one row per accepted hire."""
-    return plan(spark, input_dir).accepted_hires.select(
+def hire_employees(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """The employee table, stored as ``employees``: one row per accepted hire."""
+    hired = plan(spark, input_dir).accepted_hires.select(
         "employee_id", "name", "position", "hourly_rate", "bank_account", "username", "hired_on", "hire_date", "document_type"
     )
+    return _stored(hired, root or new_run_dir(spark, "hires"), "employees")
 
 
 def terminate_employees(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -208,11 +223,15 @@ def deduction_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
 # Close ---------------------------------------------------------------------------
 
 
-def close_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Weekly sheets with gross, deductions, net and is_closed."""
-    return plan(spark, input_dir).closed_weeks.select(
-        "employee_id", "week_start", "week_end", "gross", "deductions", "net", "is_closed"
-    )
+def close_weeks(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """Weekly sheets with gross, deductions, net and is_closed, stored as ``weekly_sheets``.
+
+    Also stores ``week_closes``, one row for each Thursday in the feed.
+    """
+    p, root = plan(spark, input_dir), root or new_run_dir(spark, "closes")
+    write_table(feed_operation_dates(p.feeds.days).where("is_close_day").select(F.col("op_date").alias("closed_on")), f"{root}/week_closes")
+    sheets = p.closed_weeks.select("employee_id", "week_start", "week_end", "gross", "deductions", "net", "is_closed")
+    return _stored(sheets, root, "weekly_sheets")
 
 
 def monthly_deductions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -311,9 +330,13 @@ def employee_record_history(spark: SparkSession, input_dir: str) -> DataFrame:
 # Audit ---------------------------------------------------------------------------
 
 
-def operation_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One outcome per distinct operation: 0, a rejection code, or null when dropped."""
-    return audit.operation_outcomes(plan(spark, input_dir))
+def operation_outcomes(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """One outcome per distinct operation: 0, a rejection code, or null when dropped.
+
+    Stored as ``outcomes`` by feed date.
+    """
+    outcomes = audit.operation_outcomes(plan(spark, input_dir))
+    return _stored(outcomes, root or new_run_dir(spark, "outcomes"), "outcomes", ["op_date"])
 
 
 def operation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -475,14 +498,19 @@ def payroll_recompute(spark: SparkSession, input_dir: str) -> DataFrame:
     return recompute.run_payroll_recompute(spark, input_dir)
 
 
-def export_statement_json(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One ordered JSON array per drill-down statement (weekly earnings, weekly and monthly deductions)."""
-    p = plan(spark, input_dir)
-    return statements.export_statement_json(
+def export_statement_json(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """One ordered JSON array per drill-down statement (weekly earnings, weekly and monthly deductions).
+
+    Stored as ``statements``, a set of JSON documents for each report.
+    """
+    p, path = plan(spark, input_dir), f"{root or new_run_dir(spark, 'statements')}/statements"
+    documents = statements.export_statement_json(
         reports.weekly_earnings_detail(p.earnings, p.attendance, p.catalog),
         reports.weekly_deduction_detail(p.deduction_ledger, p.catalog),
         reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
     )
+    statements.write_statement_json(documents, path)
+    return spark.read.schema(documents.schema).json(path).select(documents.columns)
 
 
 def deduction_history_by_employee(spark: SparkSession, input_dir: str) -> DataFrame:
