@@ -362,16 +362,21 @@ def access_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit.access_audit(p.requests, spans, p.months)
 
 
-def build_audit_trail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The complete audit trail: feed operations, edits, sign-ins and portal access."""
+def build_audit_trail(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """The complete audit trail: feed operations, edits, sign-ins and portal access.
+
+    Stored as ``audit_trail`` by date of the event.
+    """
     p = plan(spark, input_dir)
     spans = reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months)
-    return audit.build_audit_trail(
+    trail = audit.build_audit_trail(
         audit.operation_audit(p),
         audit.employee_edit_audit(p),
         audit.classify_login_attempts(p.attempts, p.accounts),
         audit.access_audit(p.requests, spans, p.months),
     )
+    dated = trail.withColumn("event_date", F.to_date("event_time"))
+    return _stored(dated, root or new_run_dir(spark, "audit"), "audit_trail", ["event_date"]).select(trail.columns)
 
 
 # Analytics -----------------------------------------------------------------------

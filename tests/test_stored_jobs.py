@@ -25,3 +25,11 @@ def test_tables_can_be_read_back(spark, sf0001, tmp_path):
 
     outcomes = jobs.operation_outcomes(spark, sf0001, root)
     assert same(outcomes, spark.read.parquet(f"{root}/outcomes").select(outcomes.columns)) and not outcomes.isEmpty()
+
+
+def test_audit_trail_by_date(spark, sf0001, tmp_path):
+    trail = jobs.build_audit_trail(spark, sf0001, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/audit_trail")
+    assert same(trail, stored.select(trail.columns))
+    attempts = spark.read.parquet(f"{sf0001}/login_attempts.parquet").count()
+    assert stored.count() > attempts and stored.where(F.col("event_date") != F.to_date("event_time")).isEmpty()
