@@ -24,7 +24,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
     for batch in batches:
         if not batch.num_rows:
             continue
-        first = _group_starts(pa.Table.from_batches([batch]), keys)
+        first = group_starts(pa.Table.from_batches([batch]), keys)
         last = int(first[-1])
         if waiting and any(waiting[0][k][0] != batch[k][0] for k in keys):
             yield pa.Table.from_batches(waiting)
@@ -37,7 +37,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield pa.Table.from_batches(waiting)
 
 
-def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     new = np.zeros(table.num_rows, dtype=bool)
     new[0] = True
     for k in keys:
@@ -75,6 +75,22 @@ def found_here(marks: np.ndarray, one: np.ndarray, two: np.ndarray, band: np.nda
     return out
 
 
+def meetings(keys: DataFrame, items: DataFrame) -> DataFrame:
+    """Items with a common ``key``, with their ``signature``, in groups of bounded size.
+
+    ``keys`` has ``item``, ``band`` and ``key``. The groups are those of equal ``key``, ``block``
+    and ``other``: each two blocks of a large bucket meet in one, and ``mine`` tells them apart.
+    """
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = shared.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    return (
+        keys.join(blocks, "key").withColumn("mine", F.pmod(F.hash("item"), "blocks"))
+        .select("key", "band", "item", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+        .select("key", "band", F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other"), "mine", "item")
+        .join(items.select("item", "signature"), "item")
+    )
+
+
 def similar_groups(items: DataFrame, bands: int, width: int, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Groups of items within which all promising pairs are found.
 
@@ -87,21 +103,14 @@ def similar_groups(items: DataFrame, bands: int, width: int, alike: Callable[[np
     numbers = F.sequence(F.lit(0), F.lit(bands - 1))
     hashes = F.transform(numbers, lambda t: F.xxhash64(t, F.substring("signature", t * width + 1, F.lit(width))))
     keys = items.select("item", F.posexplode(hashes).alias("band", "key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = shared.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    met = (
-        keys.join(blocks, "key").withColumn("mine", F.pmod(F.hash("item"), "blocks"))
-        .select("key", "band", "item", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-        .select("key", "band", F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other"), "mine", "item")
-        .join(items.select("item", "signature"), "item")
-    )
+    met = meetings(keys, items)
     order = ["key", "block", "other"]
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, order):
             marks, band, mine = signatures(table["signature"]), table["band"].to_numpy(), table["mine"].to_numpy()
             across = table["block"].to_numpy() != table["other"].to_numpy()
-            sizes = np.diff(np.append(_group_starts(table, order), table.num_rows))
+            sizes = np.diff(np.append(group_starts(table, order), table.num_rows))
             needed = np.zeros(table.num_rows, dtype=bool)
             for a, b in pairs_within(sizes):
                 near = alike(marks[a], marks[b]) & ~(across[a] & (mine[a] == mine[b]))
