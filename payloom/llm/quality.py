@@ -59,40 +59,41 @@ def _salted(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _host_lines(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    """For each text its distinct lines, each with a hash that stands for the other lines."""
+    """For each text its distinct lines, each with its number of words."""
     texts = Texts(batch["text"], SPACED, lower=True)
     lines = Lines(texts)
     hashes, owner = lines.normalised(texts), lines.owner
     keep = ~_repeats(_salted(hashes, owner), later_only=True)
-    hashes, owner = hashes[keep], owner[keep]
-    first = np.searchsorted(owner, np.arange(len(batch) + 1))
-    order = np.lexsort([hashes, owner])
-    ranked = hashes[order]
-    rest = np.zeros(len(hashes), dtype=np.uint64)
-    if len(hashes):
-        least = ranked[np.minimum(first[owner], len(ranked) - 1)]
-        several = np.diff(first)[owner] > 1
-        second = ranked[np.minimum(first[owner] + 1, len(ranked) - 1)]
-        rest = np.where(several, np.where(hashes == least, second, least), np.uint64(0))
-    pairs = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(rest.view(np.int64))], names=["line", "others"])
+    first = np.searchsorted(owner[keep], np.arange(len(batch) + 1))
+    pairs = pa.StructArray.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(lines.n_words[keep].astype(np.int64))], names=["line", "n_words"])
     return {"lines": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pairs)}
 
 
 def common_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per host: the hashes of its boilerplate ``lines``.
 
-    Counts the distinct documents of each host that hold a line. Copies of a document count once:
-    documents are told apart by the least hash among their other lines, which near copies share.
+    Counts the distinct documents of each host that hold a line, and takes the share of all its
+    distinct documents. A document is told apart by the least hash among its own lines, those that
+    at most ``min_documents`` texts of the host hold. Where such lines have under a tenth of its
+    words, it is a copy or near copy of others, and the least hash among its frequent lines, which
+    copies share, stands for all of them. Texts without words are no documents here.
     A host's list is bounded: it has at most mean lines per document / ``max_share`` entries.
     """
-    hosts = docs.select(_host().alias("host"), "text")
-    lines = add_columns(hosts, _host_lines, "lines array<struct<line: long, others: long>>", ["host"])
+    hosts = docs.select(_host().alias("host"), F.xxhash64("text").alias("doc"), "text")
+    lines = add_columns(hosts, _host_lines, "lines array<struct<line: long, n_words: long>>", ["host", "doc"])
+    lines = stored(lines.select("host", "doc", F.explode("lines").alias("l")).select("host", "doc", "l.*").distinct())
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > min_documents).drop("n").withColumn("frequent", F.lit(True))
+    marked = stored(lines.join(frequent, ["host", "line"], "left").withColumn("own", F.col("frequent").isNull()).drop("frequent"))
+    own_words = F.sum(F.when(F.col("own"), F.col("n_words")).otherwise(0))
+    told = F.when(own_words >= MIN_LEFT * F.sum("n_words"), F.min(F.when(F.col("own"), F.col("line")))).otherwise(F.min(F.when(~F.col("own"), F.col("line"))))
+    documents = stored(marked.groupBy("host", "doc").agg(F.coalesce(told, F.min("line")).alias("document")))
     counts = (
-        lines.select("host", F.explode("lines").alias("l")).select("host", "l.line", "l.others").distinct()
+        marked.filter("not own").select("host", "doc", "line").join(documents, ["host", "doc"])
+        .select("host", "line", "document").distinct()
         .groupBy("host", "line").agg(F.count("*").alias("n"))
         .filter(F.col("n") > min_documents)
     )
-    sizes = hosts.groupBy("host").agg(F.count("*").alias("n_host"))
+    sizes = documents.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("n_host"))
     return counts.join(sizes, "host").filter(F.col("n") > max_share * F.col("n_host")).groupBy("host").agg(F.collect_list("line").alias("common"))
 
 

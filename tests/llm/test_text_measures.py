@@ -68,6 +68,14 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(found[i].kept for i, _, _ in copies), "near copies don't deplete each other"
 
 
+def test_boilerplate_that_comes_in_sets(spark):
+    notices = [" ".join(f"n{k}x{j}" for j in range(12)) for k in range(6)]
+    rows = [(i, "\n".join([*notices, " ".join(f"d{i}w{k}" for k in range(30))]), "site") for i in range(30)]
+    rows += [(100 + i, f"one page {' '.join(f'p{k}' for k in range(30))}", "site") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [len(r.common) for r in quality.common_lines(docs).collect()] == [6], "copies of one page don't hide them"
+
+
 def test_token_counts_and_cache(spark, documents, given, tmp_path):
     from tokenizers import Tokenizer
 
