@@ -5,8 +5,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.llm.frames import add_columns
+from payloom.llm.shared import stored
 from payloom.llm.words import slices
 
 #: Comments, elements whose content is no text, and tags; a tag may be cut off at the page's end.
@@ -38,7 +39,7 @@ AROUND = frozenset("""ad ads advert advertisement adverts aside author-bio banne
 WITHIN = frozenset("article content entry-content main post-content story".split())
 #: What those names count before any page is seen, in words.
 PRIOR = 50.0
-#: The names with the most words, of which weights are kept.
+#: The names with the most words, whose weights every task holds; others are joined to their pages.
 MOST_NAMES = 10_000
 
 
@@ -95,8 +96,8 @@ def _labelled(names: tuple[str, ...]) -> bool:
 class Weights:
     """Scores of words by the names around them, and of tags."""
 
-    names: dict[str, float]
-    tags: dict[str, float]
+    names: Mapping[str, float]
+    tags: Mapping[str, float]
 
     @classmethod
     def of(cls, counts: dict[tuple[str, str], tuple[int, int]]) -> Weights:
@@ -109,6 +110,12 @@ class Weights:
         tags = {n: -0.02 - 0.2 * out / (inside + out) for (kind, n), (inside, out) in counts.items() if kind == "tag"}
         return cls(names, tags)
 
+    def with_rare(self, counts: dict[tuple[str, str], tuple[int, int]]) -> Weights:
+        """These weights and those of further names."""
+        rare = Weights.of(counts)
+        names = {n: rare.names[n] for kind, n in counts if kind == "name"}
+        return Weights(ChainMap(names, self.names), ChainMap(rare.tags, self.tags))
+
     def word(self, names: tuple[str, ...]) -> float:
         """The innermost telling name decides; a header or title inside an article belongs to it."""
         for i in range(len(names) - 1, -1, -1):
@@ -149,7 +156,7 @@ def extract(page: str, weights: Weights) -> str:
     return "\n".join(t for b in blocks if (t := " ".join(html.unescape("".join(b)).split())))
 
 
-def learn_weights(pages: DataFrame) -> Weights:
+def count_names(pages: DataFrame) -> DataFrame:
     """Count words and tags inside and outside of articles, over all pages that mark theirs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +173,28 @@ def learn_weights(pages: DataFrame) -> Weights:
         columns = [k for k, _ in keys], [n for _, n in keys], [inside[k] for k in keys], [outside[k] for k in keys]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)], names=["kind", "name", "inside", "outside"])
 
-    rows = (
+    return (
         pages.filter(F.lower("html").contains("<article")).select("html")
         .mapInArrow(run, "kind string, name string, inside long, outside long")
         .groupBy("kind", "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind", "name").limit(MOST_NAMES)
     )
-    return Weights.of({(r.kind, r.name): (r.inside, r.outside) for r in rows.collect()})
+
+
+def _rare_names(pages: DataFrame, rare: DataFrame, common: set[tuple[str, str]]) -> DataFrame:
+    """For each page (``html_hash``) the counts of those of its names and tags that are ``rare``."""
+    shipped = pages.sparkSession.sparkContext.broadcast(common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            rows = []
+            for key, page in zip(batch["html_hash"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                found = {x for p in pieces(page or "") for x in [*(("name", n) for n in p.names), *(("tag", t) for t in p.tags)]}
+                rows += [(key, *x) for x in found - shipped.value]
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["html_hash", "kind", "name"])
+
+    found = pages.select(F.xxhash64("html").alias("html_hash"), "html").mapInArrow(run, "html_hash long, kind string, name string").distinct()
+    return found.join(rare, ["kind", "name"]).groupBy("html_hash").agg(F.collect_list(F.struct("kind", "name", "inside", "outside")).alias("rare_names"))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -186,13 +208,25 @@ def extract_main_text(pages: DataFrame, keep: list[str] | None = None) -> DataFr
     Pages without tags are all text. Repeated rows each get their row.
     """
     keep = [c for c in keep or pages.columns if c not in ("html", "text", "n_chars")]
-    shipped = pages.sparkSession.sparkContext.broadcast(learn_weights(pages))
+    counts = stored(count_names(pages))
+    top = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "kind", "name").limit(MOST_NAMES).collect()
+    common = {(r.kind, r.name): (r.inside, r.outside) for r in top}
+    shipped = pages.sparkSession.sparkContext.broadcast(Weights.of(common))
+    rows = pages.select(*keep, "html")
+    several = counts.count() > len(common)
+    if several:
+        rare = counts.join(pages.sparkSession.createDataFrame(list(common), "kind string, name string"), ["kind", "name"], "left_anti")
+        rows = rows.withColumn("html_hash", F.xxhash64("html")).join(_rare_names(pages, rare, set(common)), "html_hash", "left")
 
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        texts = [extract(page or "", shipped.value) for page in batch["html"].to_pylist()]
+        rare = batch["rare_names"].to_pylist() if several else [None] * len(batch)
+        texts = [
+            extract(page or "", shipped.value.with_rare({(r["kind"], r["name"]): (r["inside"], r["outside"]) for r in own}) if own else shipped.value)
+            for page, own in zip(batch["html"].to_pylist(), rare, strict=True)
+        ]
         return {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
 
-    return add_columns(pages.select(*keep, "html"), run, "text string, n_chars long", keep, text="html")
+    return add_columns(rows, run, "text string, n_chars long", keep, text="html")
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Articles of made-up pages, and toxicity on held-out labels."""
 
+from payloom.llm import main_text
 from payloom.llm.main_text import extract_main_text
 from payloom.llm.toxicity import fit_grammar, score_toxicity
 
@@ -16,6 +17,15 @@ def test_articles(spark):
     assert sorted(found) == sorted([(1, article, len(article))] * 2 + [(2, "", 0), (3, "", 0), (4, "plain text only", 15)])
 
 
+def test_names_of_small_sites_keep_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "MOST_NAMES", 2)
+    story, links = "The story of the day has many words. " * 9, "Home News Contact " * 4
+    rows = [(i, f'<article id="post{i}"><p>{story}</p></article>') for i in range(20)]
+    rows += [(20, f'<div class="zlinks">{links}</div><article><p>{story}</p></article>'), (21, f'<div class="zlinks">{links}</div><p>{story}</p>'), (22, None)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert found == {i: story.strip() for i in range(22)} | {22: ""}
+
+
 def test_toxicity_of_held_out_documents(spark, sf0001):
     folder = sf0001.replace("sf0.001", "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
