@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-#: Estimated tokens that a window holds, and those of earlier turns that it may repeat.
+#: Tokens that a window holds, and those of earlier turns that it may repeat.
 BUDGET, HISTORY = 2048, 256
 
 
@@ -20,12 +20,16 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
+#: Tokens of a turn's role and marks.
+MARKS = 4
+
+
 def estimated_tokens(text: Column) -> Column:
-    """One token for about four bytes, and some for the marks of a turn."""
-    return (F.octet_length(text) / 4).cast("long") + 4
+    """One token for about four bytes. Digits and rare scripts take more."""
+    return (F.octet_length(text) / 4).cast("long")
 
 
-def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """One row per training window of each conversation.
 
     Returns ``conv_id``, ``window`` (from 0), ``formatted``, ``n_context`` (turns at its head that
@@ -37,12 +41,17 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     the latest earlier turns that fit ``history``. A single turn above the budget has a window of
     its own. Context is never a target, so each assistant text is one exactly once.
 
+    ``tokens`` names a column with the token count of each text. Without it, or where it is null,
+    counts are estimated from bytes, and a window may hold more real tokens than its budget.
+
     A null text or role is empty. Rows of one turn number stand in the order of role and text.
     Rows with a null ``conv_id`` form one conversation.
     """
-    fields = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    estimate = estimated_tokens(F.coalesce("text", F.lit("")))
+    size = (F.coalesce(F.col(tokens).cast("long"), estimate) if tokens else estimate) + MARKS
+    fields = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), size.alias("size"))
     talks = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(fields)).alias("turns"))
-    talks = talks.withColumn("sizes", F.transform("turns", lambda t: estimated_tokens(t["text"])))
+    talks = talks.withColumn("sizes", F.transform("turns", lambda t: t["size"]))
     talks = talks.withColumn("system", F.when(F.col("turns")[0]["role"] == "system", F.lit(1)).otherwise(F.lit(0)))
     room = F.lit(budget - history) - F.when(F.col("system") == 1, F.col("sizes")[0]).otherwise(F.lit(0))
 
@@ -66,8 +75,8 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
             (state["n"] + fits.cast("int")).alias("n"), (state["used"] + size).alias("used"), (~fits).alias("full")
         )
 
-    # No turn takes fewer tokens than the marks, so history never reaches further back than this.
-    reach = F.greatest(F.lit(0), F.least(F.lit(history // 4), F.col("first") - F.col("system")))
+    # No turn takes fewer tokens than its marks, so history never reaches further back than this.
+    reach = F.greatest(F.lit(0), F.least(F.lit(history // MARKS), F.col("first") - F.col("system")))
     behind = F.reverse(F.slice("sizes", F.col("first") - reach + 1, reach))
     nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("used"), F.lit(False).alias("full"))
     windows = windows.withColumn("repeated", F.aggregate(behind, nothing, remembered, lambda s: s["n"]))

@@ -171,6 +171,12 @@ def test_conversations_come_back_whole(spark, sf0001):
     assert all(len(r.formatted) < 4 * 600 or r.formatted.count("<|turn|>") - r.n_context == 1 for r in rows if r.conv_id == 1)
 
 
+def test_windows_by_given_token_counts(spark):
+    turns = spark.createDataFrame([(1, k, "user", "7" * 90, 90) for k in range(10)], "conv_id long, turn long, role string, text string, n long")
+    rows = chat.format_windows(turns, budget=200, history=0, tokens="n").collect()
+    assert [r.formatted.count("<|turn|>") for r in rows] == [2] * 5
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
