@@ -13,6 +13,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,10 @@ KIND = np.array([0 if b in b" \t\n\v\f\r\0" else 2 if 48 <= b < 58 else 3 if b >
 
 
 def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words and pairs of neighbouring words: first feature of each text, features, values.
+    """Hashed words and pairs of neighbouring words: first feature of each text, features, counts.
 
     Runs of letters, digits and punctuation are words of their own. Small and capital letters are
-    alike, but a run of capitals is marked. Values grow with the logarithm of the count and have
-    length 1 in each text. Every text also has the constant feature.
+    alike, but a run of capitals is marked. Every text ends with the constant feature.
     """
     found = Texts(texts)
     kind, size = KIND[found.data], len(found.counts)
@@ -55,11 +55,19 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     keys = np.concatenate([owner, owner[pair]]) << BITS | (np.concatenate([mix(words), pairs]) >> np.uint64(64 - BITS)).astype(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
-    values, owner = np.log1p(counts), keys >> BITS
-    values /= np.sqrt(np.bincount(owner, values**2, minlength=size))[owner]
-    ends = np.searchsorted(owner, np.arange(size), side="right")
+    ends = np.searchsorted(keys >> BITS, np.arange(size), side="right")
     features = np.insert(keys & CONSTANT, ends, CONSTANT)
-    return np.concatenate([[0], ends + np.arange(1, size + 1)]), features, np.insert(values, ends, 1.0)
+    return np.concatenate([[0], ends + np.arange(1, size + 1)]), features, np.insert(counts, ends, 1)
+
+
+def feature_values(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The logarithms of the counts, scaled to length 1 in each text; the constant feature has 1."""
+    values, constant = np.log1p(counts), first[1:] - 1
+    values[constant] = 0
+    lengths = np.sqrt(np.add.reduceat(values**2, first[:-1])) if len(constant) else values
+    values /= np.repeat(np.where(lengths > 0, lengths, 1), np.diff(first))
+    values[constant] = 1
+    return values
 
 
 @dataclass
@@ -101,16 +109,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", passes: in
     if total > sample:  # hashes are even, so this share of their range holds about as many rows
         labels = labels.filter(F.xxhash64("doc_id") < F.lit(int(-(2**63) + 2**64 * sample / total)))
     rows = docs.select("doc_id", "text").filter("text is not null").join(stored(labels), "doc_id")
-    rows = rows.groupBy(F.xxhash64("text").alias("place")).agg(F.max(F.struct("text", "label")).alias("r")).select("place", "r.*")
+    rows = rows.select("text", "label", F.xxhash64("text").alias("place"), F.monotonically_increasing_id().alias("row"))
 
     def features(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        first, found, values = hashed_ngrams(batch["text"])
-        first = pa.array(first, pa.int32())
-        return {"features": pa.ListArray.from_arrays(first, pa.array(found, pa.int32())), "values": pa.ListArray.from_arrays(first, pa.array(values, pa.float32()))}
+        first, found, counts = (pa.array(x, pa.int32()) for x in hashed_ngrams(batch["text"]))
+        return {"features": pa.ListArray.from_arrays(first, found), "counts": pa.ListArray.from_arrays(first, counts)}
 
     shards = max(1, round(min(total, sample) / SHARD))
-    rows = add_columns(rows, features, "features array<int>, values array<float>", ["place", "label"])
-    rows = stored(rows.withColumn("shard", F.pmod("place", F.lit(shards))))
+    rows = stored(add_columns(rows, features, "features array<int>, counts array<int>", ["place", "label", "row"]))
+    once = stored(rows.groupBy("place").agg(F.max(F.struct("label", "row")).alias("r")).select("r.row"))  # about as many as the sample, at most
+    rows = rows.join(F.broadcast(once), "row").withColumn("shard", F.pmod("place", F.lit(shards)))
 
     good, size = rows.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     importance = [size / 2 / max(size - good, 1), size / 2 / max(good, 1)]
@@ -121,9 +129,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", passes: in
         def learn(shard: pa.Table) -> pa.Table:
             start = shipped.value
             own = replace(start, sums=start.sums.copy(), squares=start.squares.copy())
-            shard = shard.sort_by("place").combine_chunks()
-            for features, values, label in zip(shard["features"], shard["values"], shard["label"].to_pylist()):
-                own.learn(features.values.to_numpy(), values.values.to_numpy().astype(float), label, importance[int(label)])
+            shard = shard.sort_by("place")
+            first = np.concatenate([[0], np.cumsum(pc.list_value_length(shard["features"]).to_numpy())])
+            features = pc.list_flatten(shard["features"]).to_numpy()
+            values = feature_values(first, pc.list_flatten(shard["counts"]).to_numpy())
+            for start_at, end, label in zip(first, first[1:], shard["label"].to_pylist()):
+                own.learn(features[start_at:end], values[start_at:end], label, importance[int(label)])
             sums, squares = np.rint((own.sums - start.sums) / STEP), np.rint((own.squares - start.squares) / STEP)
             at = np.flatnonzero((sums != 0) | (squares != 0))
             return pa.table({"feature": at, "sums": sums[at].astype(np.int64), "squares": squares[at].astype(np.int64)})
@@ -146,8 +157,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, keep: list[str] | None =
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        first, features, values = hashed_ngrams(batch["text"])
-        return {"score": pa.array(_logistic(np.add.reduceat(shipped.value[features] * values, first[:-1])))}
+        first, features, counts = hashed_ngrams(batch["text"])
+        return {"score": pa.array(_logistic(np.add.reduceat(shipped.value[features] * feature_values(first, counts), first[:-1])))}
 
     return add_columns(docs.select(*dict.fromkeys([*keep, "text"])), run, "score double", keep)
 

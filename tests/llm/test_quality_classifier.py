@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from payloom.llm.quality_classifier import hashed_ngrams, score_quality, train
+from payloom.llm.quality_classifier import feature_values, hashed_ngrams, score_quality, train
 
 
 def test_held_out_documents(spark, sf0001):
@@ -33,8 +33,9 @@ def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
     import pyarrow as pa
 
     texts = ["a b", "", "b!!a", None, "A1 ÄÖ\n\nx", "a b"]
-    first, features, values = hashed_ngrams(pa.array(texts))
+    first, features, counts = hashed_ngrams(pa.array(texts))
+    values = feature_values(first, counts)
     for i, text in enumerate(texts):
-        _, alone, weight = hashed_ngrams(pa.array([text], pa.string()))
+        start, alone, count = hashed_ngrams(pa.array([text], pa.string()))
         assert features[first[i] : first[i + 1]].tolist() == alone.tolist()
-        assert np.allclose(values[first[i] : first[i + 1]], weight)
+        assert np.allclose(values[first[i] : first[i + 1]], feature_values(start, count))
