@@ -3,7 +3,7 @@
 Training follows the regularised leader: each weight comes from the sum of its past gradients, with
 steps that shrink as a feature is seen and a threshold below which a weight is zero. Shards of the
 labelled documents train side by side from common sums, and the mean of their changes starts the
-next pass. Both labels weigh the same in total, however rare one is.
+next round. Both labels weigh the same in total, however rare one is.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from payloom.llm.words import FACTOR, LOWER, ByteValues, Texts, fold, mix
 
 #: Labelled documents to train on, about, at most; of more, those with the least hashes of their id.
 SAMPLE = 40_000
-#: Documents that one task trains on in a pass, about.
+#: Documents that one task trains on in a round, about.
 SHARD = 4_096
 #: Weights are kept for 2**BITS hashed features; the last one is the constant.
 BITS = 18
@@ -96,10 +96,11 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", passes: int = 6, sample: int = SAMPLE) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = 2, passes: int = 3, sample: int = SAMPLE) -> np.ndarray:
     """Weights that tell texts with a positive ``label`` from those with 0.
 
-    ``labels`` has ``doc_id`` and the label of some ``docs``. Null labels and texts are left out,
+    ``labels`` has ``doc_id`` and the label of some ``docs``. In each round a shard is learnt from
+    ``passes`` times before the changes of all shards are averaged. Null labels and texts are left out,
     and equal texts count once, as positive if any of them is. Without any rows all weights are 0,
     so every text scores a half.
     """
@@ -123,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", passes: in
     good, size = rows.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     importance = [size / 2 / max(size - good, 1), size / 2 / max(good, 1)]
     leader = Leader()
-    for _ in range(passes):
+    for _ in range(rounds):
         shipped = spark.sparkContext.broadcast(leader)
 
         def learn(shard: pa.Table) -> pa.Table:
@@ -133,8 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", passes: in
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(shard["features"]).to_numpy())])
             features = pc.list_flatten(shard["features"]).to_numpy()
             values = feature_values(first, pc.list_flatten(shard["counts"]).to_numpy())
-            for start_at, end, label in zip(first, first[1:], shard["label"].to_pylist()):
-                own.learn(features[start_at:end], values[start_at:end], label, importance[int(label)])
+            rows = list(zip(first, first[1:], shard["label"].to_pylist()))
+            for begin, end, label in rows * passes:
+                own.learn(features[begin:end], values[begin:end], label, importance[int(label)])
             sums, squares = np.rint((own.sums - start.sums) / STEP), np.rint((own.squares - start.squares) / STEP)
             at = np.flatnonzero((sums != 0) | (squares != 0))
             return pa.table({"feature": at, "sums": sums[at].astype(np.int64), "squares": squares[at].astype(np.int64)})
