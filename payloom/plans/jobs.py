@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.operators import access, analytics, audit, close, employees, journal, reports
-from payloom.plans import recompute
+from payloom.operators import access, analytics, audit, close, employees, journal, reports, unpaid
+from payloom.plans import corrections, recompute
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
 from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import CATALOG_LISTS, load_catalog_rows, read_catalog
-from payloom.sources.feeds import first_operations, operation_dates as feed_operation_dates, read_feeds
+from payloom.sources.feeds import first_operations, flag_first, operation_dates as feed_operation_dates, read_feeds
 
 
 def plan(spark: SparkSession, input_dir: str, **kwargs) -> PayrollPlan:
@@ -495,6 +495,18 @@ def payroll_invariant_check(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def unpaid_work(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clocked time that was never paid, per punch, with the reason and its value."""
+    p = plan(spark, input_dir)
+    punches = flag_first(p.distinct_ops("punch"), p.survivors("punch"))
+    return unpaid.unpaid_work(unpaid.punch_pay_status(punches, p.accepted_hires, p.employee_weeks))
+
+
+def late_punch_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Closed weeks whose pay changes once late punches count for the day they were worked."""
+    return corrections.late_punch_corrections(plan(spark, input_dir))
+
+
 # Stored outputs ----------------------------------------------------------------
 
 

@@ -81,6 +81,12 @@ class PayrollPlan:
             self.spark, self.catalog, self.feeds, self.edits_input, self.attempts, self.requests, rules, self.keep_all_punches
         )
 
+    def with_tables(self, **tables: DataFrame) -> "PayrollPlan":
+        """The same payroll with these derived tables as given; all others follow from them."""
+        plan = self.with_rules(self.rules)
+        plan.__dict__.update(tables)
+        return plan
+
     # Feed operations -----------------------------------------------------
 
     def distinct_ops(self, kind: str) -> DataFrame:
