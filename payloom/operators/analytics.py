@@ -212,14 +212,12 @@ def overtime_by_shift_week(hours: DataFrame) -> DataFrame:
     return out.withColumn("overtime_share", share)
 
 
-def double_time_by_date(earnings: DataFrame, hours: DataFrame, catalog) -> DataFrame:
+def double_time_by_date(clocked_earnings: DataFrame, catalog) -> DataFrame:
     """Double-time lines, hours and pay per date on which shifts ended."""
-    ends = hours.select("employee_id", "op_date", F.to_date("shift_end").alias("shift_end_date"))
     holidays = catalog.holiday_dates.select(F.col("holiday_date").alias("shift_end_date"), F.lit(True).alias("_holiday"))
     return (
-        earnings.where(F.col("movement_type") == 3)
-        .join(ends, ["employee_id", "op_date"])
-        .groupBy("shift_end_date")
+        clocked_earnings.where(F.col("movement_type") == 3)
+        .groupBy(F.to_date("shift_end").alias("shift_end_date"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("hours").cast("bigint").alias("hours"),

@@ -2,7 +2,8 @@
 
 Every report is computed for all employees at once; an optional key narrows it
 with a filter that Catalyst pushes toward the scans. Ledgers are aggregated
-per sheet before they meet the sheets.
+per sheet before they meet the sheets. Reports come sorted, unless the caller
+groups their lines anyway and asks for them unordered.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def percent_text(is_percent, rate) -> "F.Column":
     return F.when(is_percent, (rate * F.lit(100)).cast("decimal(10,4)").cast("string"))
 
 
-def weekly_statements(closed: DataFrame, earnings: DataFrame, employee_id: str | None = None) -> DataFrame:
+def weekly_statements(closed: DataFrame, earnings: DataFrame, employee_id: str | None = None, ordered: bool = True) -> DataFrame:
     """Weekly statements with pay totals and hours by category, newest first."""
     hours = earnings.groupBy("employee_id", "week_start").agg(
         F.sum(F.when(F.col("movement_type") == 1, F.col("hours")).otherwise(0)).cast("bigint").alias("_ord"),
@@ -45,11 +46,11 @@ def weekly_statements(closed: DataFrame, earnings: DataFrame, employee_id: str |
         F.coalesce(F.col("_ot"), zero).alias("overtime_hours"),
         F.coalesce(F.col("_dbl"), zero).alias("double_hours"),
     )
-    return out.orderBy(F.col("employee_id"), F.col("week_start").desc())
+    return out.orderBy(F.col("employee_id"), F.col("week_start").desc()) if ordered else out
 
 
 def weekly_earnings_detail(
-    earnings: DataFrame, attendance: DataFrame, catalog: Catalog, employee_id: str | None = None
+    clocked_earnings: DataFrame, catalog: Catalog, employee_id: str | None = None, ordered: bool = True
 ) -> DataFrame:
     """Credit lines of each week with date, clock times, movement name, hours and amount."""
     credits = small(
@@ -57,25 +58,19 @@ def weekly_earnings_detail(
             F.col("id").alias("movement_type"), F.col("name").alias("movement_name")
         )
     )
-    punches = attendance.select("employee_id", "op_date", "clock_in", "clock_out")
-    out = (
-        _for_employee(earnings, employee_id)
-        .join(credits, "movement_type")
-        .join(punches, ["employee_id", "op_date"])
-        .select(
-            "employee_id",
-            "week_start",
-            "op_date",
-            "movement_type",
-            text_ddmmyyyy(F.col("op_date")).alias("line_date"),
-            text_clock(F.col("clock_in")).alias("clock_in_time"),
-            text_clock(F.col("clock_out")).alias("clock_out_time"),
-            "movement_name",
-            "hours",
-            "amount",
-        )
+    out = _for_employee(clocked_earnings, employee_id).join(credits, "movement_type").select(
+        "employee_id",
+        "week_start",
+        "op_date",
+        "movement_type",
+        text_ddmmyyyy(F.col("op_date")).alias("line_date"),
+        text_clock(F.col("clock_in")).alias("clock_in_time"),
+        text_clock(F.col("clock_out")).alias("clock_out_time"),
+        "movement_name",
+        "hours",
+        "amount",
     )
-    return out.orderBy("employee_id", "week_start", "op_date", "movement_type")
+    return out.orderBy("employee_id", "week_start", "op_date", "movement_type") if ordered else out
 
 
 def _deduction_names(catalog: Catalog) -> DataFrame:
@@ -88,7 +83,7 @@ def _deduction_names(catalog: Catalog) -> DataFrame:
     )
 
 
-def weekly_deduction_detail(ledger: DataFrame, catalog: Catalog, employee_id: str | None = None) -> DataFrame:
+def weekly_deduction_detail(ledger: DataFrame, catalog: Catalog, employee_id: str | None = None, ordered: bool = True) -> DataFrame:
     """Deduction lines of each week: name, current percentage text and amount."""
     out = (
         _for_employee(ledger, employee_id)
@@ -96,10 +91,10 @@ def weekly_deduction_detail(ledger: DataFrame, catalog: Catalog, employee_id: st
         .join(_deduction_names(catalog), "deduction_type_id")
         .select("employee_id", "week_start", "deduction_type_id", "deduction_name", "percent_text", "amount")
     )
-    return out.orderBy("employee_id", "week_start", "deduction_name")
+    return out.orderBy("employee_id", "week_start", "deduction_name") if ordered else out
 
 
-def monthly_statements(totals: DataFrame, months: DataFrame, employee_id: str | None = None) -> DataFrame:
+def monthly_statements(totals: DataFrame, months: DataFrame, employee_id: str | None = None, ordered: bool = True) -> DataFrame:
     """Monthly statements, newest first, with the pay month's dates as text."""
     m = small(months.select("month_start", "month_end"))
     out = _for_employee(totals, employee_id).join(m, "month_start", "left").select(
@@ -111,17 +106,17 @@ def monthly_statements(totals: DataFrame, months: DataFrame, employee_id: str |
         "deductions",
         "net",
     )
-    return out.orderBy(F.col("employee_id"), F.col("month_start").desc())
+    return out.orderBy(F.col("employee_id"), F.col("month_start").desc()) if ordered else out
 
 
-def monthly_deduction_detail(monthly: DataFrame, catalog: Catalog, employee_id: str | None = None) -> DataFrame:
+def monthly_deduction_detail(monthly: DataFrame, catalog: Catalog, employee_id: str | None = None, ordered: bool = True) -> DataFrame:
     """Accumulated deductions of each pay month by type, with the current percentage text."""
     out = (
         _for_employee(monthly, employee_id)
         .join(_deduction_names(catalog), "deduction_type_id")
         .select("employee_id", "month_start", "deduction_type_id", "deduction_name", "percent_text", "amount")
     )
-    return out.orderBy("employee_id", "month_start", "deduction_name")
+    return out.orderBy("employee_id", "month_start", "deduction_name") if ordered else out
 
 
 def statement_span(weekly_sheets: DataFrame, monthly_sheets: DataFrame, months: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.operators import access, analytics, audit, close, employees, journal, reports, unpaid
-from payloom.plans import corrections, recompute
+from payloom.plans import corrections, portal, recompute
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
 from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
@@ -271,7 +271,7 @@ def weekly_statements(spark: SparkSession, input_dir: str) -> DataFrame:
 def weekly_earnings_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     """Credit lines of each week with clock times and movement names."""
     p = plan(spark, input_dir)
-    return reports.weekly_earnings_detail(p.earnings, p.attendance, p.catalog)
+    return reports.weekly_earnings_detail(p.clocked_earnings, p.catalog)
 
 
 def weekly_deduction_detail(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -457,7 +457,7 @@ def overtime_by_shift_week(spark: SparkSession, input_dir: str) -> DataFrame:
 def double_time_by_date(spark: SparkSession, input_dir: str) -> DataFrame:
     """Double-time overtime per Sunday or holiday on which shifts ended."""
     p = plan(spark, input_dir)
-    return analytics.double_time_by_date(p.earnings, p.hours, p.catalog)
+    return analytics.double_time_by_date(p.clocked_earnings, p.catalog)
 
 
 def negative_net_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -511,10 +511,19 @@ def late_punch_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def payroll_recompute(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recompute and store every payroll table in a new run folder; return the weekly sheets."""
+    """Recompute, store and publish every payroll table; return the weekly sheets."""
     return recompute.run_payroll_recompute(spark, input_dir)
 
 
+def serve_statement_requests(spark: SparkSession, input_dir: str, run: str | None = None) -> DataFrame:
+    """The lines that answer each portal request for a pay statement, as a JSON array.
+
+    Read from the stored tables of ``run``, by default the newest finished payroll of these inputs.
+    """
+    stored = recompute.stored_payroll(spark, run or recompute.finished_payroll(spark, input_dir))
+    return portal.serve_statement_requests(stored, spark.read.parquet(f"{input_dir}/portal_requests.parquet"))
+
+
 def export_statement_json(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """One ordered JSON array per drill-down statement (weekly earnings, weekly and monthly deductions).
 
@@ -522,9 +531,9 @@ def export_statement_json(spark: SparkSession, input_dir: str, root: str | None
     """
     p, path = plan(spark, input_dir), f"{root or new_run_dir(spark, 'statements')}/statements"
     documents = statements.export_statement_json(
-        reports.weekly_earnings_detail(p.earnings, p.attendance, p.catalog),
-        reports.weekly_deduction_detail(p.deduction_ledger, p.catalog),
-        reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
+        reports.weekly_earnings_detail(p.clocked_earnings, p.catalog, ordered=False),
+        reports.weekly_deduction_detail(p.deduction_ledger, p.catalog, ordered=False),
+        reports.monthly_deduction_detail(p.monthly_deductions, p.catalog, ordered=False),
     )
     statements.write_statement_json(documents, path)
     return spark.read.schema(documents.schema).json(path).select(documents.columns)

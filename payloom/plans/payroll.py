@@ -59,6 +59,7 @@ class PayrollPlan:
         self.requests = requests
         self.rules = rules or Rules()
         self.keep_all_punches = keep_all_punches
+        self.given: dict[str, DataFrame] = {}
 
     @classmethod
     def from_directory(
@@ -84,7 +85,8 @@ class PayrollPlan:
     def with_tables(self, **tables: DataFrame) -> "PayrollPlan":
         """The same payroll with these derived tables as given; all others follow from them."""
         plan = self.with_rules(self.rules)
-        plan.__dict__.update(tables)
+        plan.given = {**self.given, **tables}
+        plan.__dict__.update(plan.given)
         return plan
 
     # Feed operations -----------------------------------------------------
@@ -205,9 +207,14 @@ class PayrollPlan:
         return attendance.punch_hours(self.attendance, self.catalog)
 
     @cached_property
-    def earnings(self) -> DataFrame:
+    def clocked_earnings(self) -> DataFrame:
+        """Earnings lines with the clock times and the shift end of their punch."""
         keys = ["employee_id", "op_date"] + (["feed_file", "pos"] if self.keep_all_punches else [])
-        return attendance.earnings_lines(self.hours, self.rules, keys)
+        return attendance.earnings_lines(self.hours, self.rules, [*keys, "clock_in", "clock_out", "shift_end"])
+
+    @cached_property
+    def earnings(self) -> DataFrame:
+        return self.clocked_earnings.drop("clock_in", "clock_out", "shift_end")
 
     @cached_property
     def running_balance(self) -> DataFrame:
