@@ -19,6 +19,7 @@ from payloom.operators import access, analytics, audit, close, employees, journa
 from payloom.plans import corrections, portal, recompute
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
+from payloom.sinks.runs import input_state, publish_run
 from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import CATALOG_LISTS, load_catalog_rows, read_catalog
@@ -76,14 +77,13 @@ def first_operation_per_day(spark: SparkSession, input_dir: str) -> DataFrame:
 def ingest_operation_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """kind, feed_file, op_date, pos, document, is_first, parse_ok per distinct operation.
 
-    Stores the typed feeds by feed date, the quarantine and the feed dates in a
-    new run folder and returns the stored operation list.
+    Stores the typed feeds by feed date, the quarantine and the feed dates, and publishes them as
+    the newest finished ingest; the result is read from there.
     """
-    root = new_run_dir(spark, "ingest")
-    paths = feed_store.write_ingested_feed(read_feeds(spark, input_dir), root)
-    return spark.read.parquet(paths["operations"]).select(
-        "kind", "feed_file", "op_date", "pos", "document", "is_first", "parse_ok"
-    )
+    inputs, root = input_state(spark, input_dir, recompute.INPUTS), new_run_dir(spark, "ingest")
+    feed_store.write_ingested_feed(read_feeds(spark, input_dir), root)
+    publish_run(spark, "ingest", inputs, root)
+    return feed_store.stored_operations(spark, root)
 
 
 # Employees -------------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import parse_date, parse_decimal, parse_timestamp
@@ -13,9 +15,10 @@ from payloom.sources.feeds import (
     Feeds,
     distinct_operations,
     feed_dates,
-    ingest_operations,
+    first_operations,
+    flag_first,
     parse_ok,
-    quarantined_operations,
+    raw_values,
 )
 
 # Typed value of each raw attribute that has one.
@@ -29,30 +32,40 @@ TYPED = {
 
 
 def typed_feed(feeds: Feeds, kind: str) -> DataFrame:
-    """Distinct, parseable operations of one kind with typed values."""
+    """Distinct operations of one kind with typed values, their flags, and the raw text of unreadable ones."""
     columns = [
         TYPED[c](F.col(c)).alias(c) if c in TYPED else F.col(c)
         for c in FEED_ATTRIBUTES[kind]
     ]
-    return distinct_operations(feeds.ops[kind]).where(parse_ok(kind)).select(
-        "feed_file", "op_date", "pos", "document", *columns
+    flagged = flag_first(distinct_operations(feeds.ops[kind]), first_operations(feeds.ops[kind], kind))
+    return flagged.select(
+        "feed_file", "op_date", "pos", "document", "is_first", parse_ok(kind).alias("parse_ok"),
+        F.when(~parse_ok(kind), raw_values(kind)).alias("raw_values"), *columns,
     )
 
 
-def write_ingested_feed(feeds: Feeds, root: str) -> dict[str, str]:
-    """Store every typed feed by feed date, the quarantine with raw text, the
-    feed dates and the ingested operation list, each in its own new folder."""
-    paths = {}
+def write_ingested_feed(feeds: Feeds, root: str) -> None:
+    """Store every typed feed by feed date, the quarantine with raw text, and the feed dates.
+
+    Each feed is read and typed once; the quarantine comes from what was stored.
+    """
     for kind in KINDS:
-        paths[kind] = f"{root}/typed/{kind}"
-        write_table(typed_feed(feeds, kind), paths[kind], ["op_date"])
-    paths["quarantine"] = f"{root}/quarantine"
-    write_table(quarantined_operations(feeds), paths["quarantine"], ["op_date"])
-    paths["feed_dates"] = f"{root}/feed_dates"
-    write_table(feed_dates(feeds.days), paths["feed_dates"])
-    paths["operations"] = f"{root}/operations"
-    write_table(ingest_operations(feeds), paths["operations"], ["op_date"])
-    return paths
+        write_table(typed_feed(feeds, kind), f"{root}/typed/{kind}", ["op_date"])
+    spark = feeds.days.sparkSession
+    unreadable = _every_kind(spark, root, ["raw_values"]).where("raw_values is not null")
+    write_table(unreadable, f"{root}/quarantine", ["op_date"])
+    write_table(feed_dates(feeds.days), f"{root}/feed_dates")
+
+
+def stored_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored operation with its kind, first-wins flag and parse check."""
+    return _every_kind(spark, root, ["is_first", "parse_ok"])
+
+
+def _every_kind(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    columns = ["feed_file", "op_date", "pos", "document", *columns]
+    parts = [spark.read.parquet(f"{root}/typed/{kind}").select(F.lit(kind).alias("kind"), *columns) for kind in KINDS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_payment_files(payments: DataFrame, root: str) -> None:

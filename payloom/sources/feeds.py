@@ -136,16 +136,20 @@ def ingest_operations(feeds: Feeds) -> DataFrame:
     return out
 
 
+def raw_values(kind: str) -> Column:
+    """The attributes of an operation as delivered, as JSON."""
+    attributes = FEED_ATTRIBUTES[kind]
+    return F.to_json(F.struct(*attributes), {"ignoreNullFields": "false"}) if attributes else F.lit("{}")
+
+
 def quarantined_operations(feeds: Feeds) -> DataFrame:
     """Distinct operations whose needed values do not parse, with their raw text as JSON."""
     parts = []
     for kind in KINDS:
-        attrs = FEED_ATTRIBUTES[kind]
-        raw = F.to_json(F.struct(*[F.col(c) for c in attrs]), {"ignoreNullFields": "false"}) if attrs else F.lit("{}")
         parts.append(
             distinct_operations(feeds.ops[kind])
             .where(~parse_ok(kind))
-            .select(F.lit(kind).alias("kind"), "feed_file", "op_date", "pos", "document", raw.alias("raw_values"))
+            .select(F.lit(kind).alias("kind"), "feed_file", "op_date", "pos", "document", raw_values(kind).alias("raw_values"))
         )
     out = parts[0]
     for part in parts[1:]:

@@ -8,13 +8,14 @@ The results have the columns of the Parquet inputs, so every job runs on either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import parse_date
 from payloom.rules import KINDS
-from payloom.sources.catalog import Catalog
-from payloom.sources.feeds import FEED_ATTRIBUTES, Feeds
+from payloom.sinks.store import write_table
+from payloom.sources.catalog import CATALOG_LISTS, Catalog, read_catalog
+from payloom.sources.feeds import COMMON, FEED_ATTRIBUTES, LANDING_COLUMNS, Feeds, from_landing_rows, landing_schema
 
 #: Catalog list -> its element, the element of an entry, and the attribute and type of each column.
 CATALOG_ELEMENTS = {
@@ -63,7 +64,7 @@ DOCUMENT = "ValorDocumentoIdentidad"
 
 def _entries(element: str, attributes: list[str]) -> str:
     fields = ", ".join(f"`_{a}`: string" for a in attributes)
-    return f"`{element}`: array<struct<{fields}>>"
+    return f"`{element}` array<struct<{fields}>>"
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -80,7 +81,7 @@ def read_xml_catalog(spark: SparkSession, path: str) -> Catalog:
     schema = ", ".join(
         f"`{outer}` struct<{_entries(inner, [a for a, _ in columns.values()])}>" for outer, inner, columns in CATALOG_ELEMENTS.values()
     )
-    document = spark.read.format("xml").option("rowTag", "Datos").schema(schema).load(path)
+    document = spark.read.format("xml").options(rowTag="Datos", ignoreSurroundingSpaces=False).schema(schema).load(path)
 
     def listed(name: str) -> Column:
         outer, inner, columns = CATALOG_ELEMENTS[name]
@@ -92,29 +93,69 @@ def read_xml_catalog(spark: SparkSession, path: str) -> Catalog:
     return Catalog(document.select(*map(listed, CATALOG_ELEMENTS)))
 
 
-def read_xml_feeds(spark: SparkSession, path: str) -> Feeds:
-    """The feed days and the six operation feeds of all XML files under ``path``.
+def read_xml_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every day element and every operation of the XML files under ``path``, as landing rows.
 
-    ``pos`` numbers the operations of a kind through the whole file, so a file may name a date
-    twice. Values stay as delivered; days with an unreadable date have a null ``op_date``. Each file
-    is read by one task: deliver long histories as several files.
+    Files are named by their ``feed_file=`` folder, or by themselves without one. ``pos`` numbers the
+    operations of a kind within one file and date, also where a file names the date more than once;
+    ``day_pos`` numbers the day elements of a file. Values stay as delivered, outer spaces and empty
+    texts included; absent attributes are null, and so is the date of a day without a readable one.
+    A row is one day, so tasks never hold a whole file.
     """
     elements = [_entries(element, [DOCUMENT, *columns.values()]) for element, columns in OPERATION_ELEMENTS.values()]
-    schema = f"FechaOperacion array<struct<`_Fecha`: string, {', '.join(elements)}>>"
-    files = (
-        spark.read.format("xml").option("rowTag", "Operaciones").schema(schema).load(path)
-        .select(F.col("_metadata.file_name").alias("feed_file"), F.col("FechaOperacion").alias("days"))
+    days = (
+        spark.read.format("xml").options(rowTag="FechaOperacion", ignoreSurroundingSpaces=False)
+        .schema(f"`_Fecha` string, {', '.join(elements)}, feed_file string").load(path)
+        .withColumn("feed_file", F.coalesce("feed_file", F.col("_metadata.file_name")))
+        .withColumn("place", F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
     )
+    values = [c for c in LANDING_COLUMNS if c not in ("kind", "feed_file", "op_date", "pos", "day_pos")]
 
-    def operations(kind: str) -> DataFrame:
+    def operations(kind: str) -> Column:
         element, columns = OPERATION_ELEMENTS[kind]
-        dated = F.transform("days", lambda day: F.transform(F.coalesce(day[element], F.array()), lambda e: F.struct(day["_Fecha"].alias("date"), e.alias("e"))))
-        rows = files.select("feed_file", F.posexplode(F.flatten(dated)).alias("pos", "operation"))
-        values = {"document": DOCUMENT} | {c: columns[c] for c in FEED_ATTRIBUTES[kind]}
-        return rows.select(
-            "feed_file", parse_date(F.col("operation.date")).alias("op_date"), "pos",
-            *[F.col(f"operation.e._{attribute}").alias(c) for c, attribute in values.items()],
-        )
-
-    days = files.select("feed_file", F.posexplode("days").alias("day_pos", "day"))
-    return Feeds(days.select("feed_file", parse_date(F.col("day._Fecha")).alias("op_date"), "day_pos"), {kind: operations(kind) for kind in KINDS})
+        named = {"document": DOCUMENT} | columns
+
+        def row(e: Column, i: Column) -> Column:
+            texts = [(e[f"_{named[c]}"] if c in named else F.lit(None).cast("string")).alias(c) for c in values]
+            return F.struct(F.lit(kind).alias("kind"), i.alias("number"), *texts)
+
+        return F.coalesce(F.transform(element, row), F.array())
+
+    day = F.array(F.struct(F.lit("day").alias("kind"), F.lit(0).alias("number"), *[F.lit(None).cast("string").alias(c) for c in values]))
+    rows = days.select("feed_file", parse_date(F.trim("_Fecha")).alias("op_date"), "place", F.inline(F.concat(day, *map(operations, OPERATION_ELEMENTS))))
+    of_date = F.when(F.col("kind") != "day", F.col("op_date"))
+    number = F.row_number().over(Window.partitionBy("kind", "feed_file", of_date).orderBy("place", "number")) - 1
+    placed = rows.withColumn("number", number)
+    return placed.withColumns(
+        {"pos": F.when(F.col("kind") != "day", F.col("number")), "day_pos": F.when(F.col("kind") == "day", F.col("number"))}
+    ).select(LANDING_COLUMNS)
+
+
+def read_xml_feeds(spark: SparkSession, path: str) -> Feeds:
+    """The feed days and the six operation feeds of all XML files under ``path``.
+
+    Each feed reads the files again: to use more than one, import the files first.
+    """
+    return from_landing_rows(read_xml_rows(spark, path))
+
+
+def import_xml(spark: SparkSession, catalog_path: str, feed_path: str, root: str) -> DataFrame:
+    """Read the catalog and all feed files once and store them as tables that the payroll runs on.
+
+    Returns one row per operation, and one of kind ``day`` for each file and date.
+    """
+    write_table(read_xml_catalog(spark, catalog_path).document, f"{root}/payroll_catalog.parquet")
+    catalog = read_catalog(spark, f"{root}/payroll_catalog.parquet")
+    for name in CATALOG_LISTS:
+        write_table(catalog.entries(name), f"{root}/catalog/{name}")
+    write_table(read_xml_rows(spark, feed_path), f"{root}/feed", ["kind"])
+    rows = spark.read.schema(landing_schema()).parquet(f"{root}/feed")
+    columns = list(dict.fromkeys(["kind", *COMMON, *[c for kind in KINDS for c in FEED_ATTRIBUTES[kind]]]))
+    days = rows.where("kind = 'day'").select(columns).distinct()
+    return days.unionByName(rows.where("kind <> 'day'").select(columns))
+
+
+def imported_payroll(spark: SparkSession, root: str) -> tuple[Catalog, Feeds]:
+    """The catalog and the feeds that :func:`import_xml` stored, as a payroll plan takes them."""
+    feed = spark.read.schema(landing_schema()).parquet(f"{root}/feed")
+    return read_catalog(spark, f"{root}/payroll_catalog.parquet"), from_landing_rows(feed)

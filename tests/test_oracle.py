@@ -18,7 +18,7 @@ CHECKED = sorted(
 @pytest.mark.parametrize("name", CHECKED)
 def test_matches_sql_on_small_tables(spark, sf0001, name):
     if name == "payroll_recompute":
-        pytest.skip("covered by test_stores")
+        pytest.skip("its tables are compared in test_weekly_close")
     assert_same_rows(getattr(jobs, name)(spark, sf0001), getattr(payroll_sql, name.upper() + "_SQL"), sf0001)
 
 

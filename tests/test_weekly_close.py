@@ -9,13 +9,16 @@ Names, documents and digests are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from decimal import Decimal
 
 import pytest
 
-from payloom.plans import jobs
+from payloom.plans import jobs, recompute
+from payloom.plans.portal import serve_statement_requests
+from payloom.sinks.runs import published_run, publish_run
 
 D = dt.date
 
@@ -120,3 +123,39 @@ def test_hours_by_category(spark, week_dir):
     week = jobs.weekly_statements(spark, week_dir).where("week_start = date'2026-03-06'").first()
     assert (week["ordinary_hours"], week["overtime_hours"], week["double_hours"]) == (32, 2, 2)
     assert week["week_start_text"] == "06/03/2026" and week["week_end_text"] == "12/03/2026"
+
+
+def test_requests_are_answered_from_the_stored_run(spark, week_dir):
+    assert recompute.finished_payroll(spark, week_dir) == (root := recompute.finished_payroll(spark, week_dir))
+    stored = recompute.stored_payroll(spark, root)
+    for name in ("closed_weeks", "deduction_ledger", "monthly_totals", "earnings"):
+        fresh = getattr(jobs.plan(spark, week_dir), name)
+        assert sorted(map(str, getattr(stored, name).select(fresh.columns).collect())) == sorted(map(str, fresh.collect()))
+
+    week, other = D(2026, 3, 6), D(2026, 3, 13)
+    asked = [
+        (1, "weekly_statements", DOC, None), (2, "weekly_statements", DOC, other), (3, "weekly_detail", DOC, week),
+        (4, "weekly_deductions", DOC, week), (5, "monthly_statements", DOC, None), (6, "monthly_deductions", DOC, week),
+        (7, "weekly_detail", DOC, other), (8, "weekly_detail", DOC, None), (9, "weekly_statements", "123", None),
+        (10, "monthly_statements", None, None), (11, "logout", DOC, None),
+    ]
+    requests = spark.createDataFrame(asked, "request_id long, kind string, employee_id string, period_start date")
+    served = serve_statement_requests(stored, requests)
+    found = {r.request_id: json.loads(r.payload) for r in served.collect()}
+    assert {i: len(lines) for i, lines in found.items()} == {1: 2, 2: 2, 3: 7, 4: 3, 5: 1, 6: 3, 7: 0, 8: 0, 9: 0, 10: 0}
+    assert found[1] == found[2] and [w["week_start"] for w in found[1]] == ["2026-03-13", "2026-03-06"]
+    assert found[3][0] | {"amount": 9600} == {
+        "employee_id": DOC, "week_start": "2026-03-06", "op_date": "2026-03-08", "movement_type": 1, "line_date": "08/03/2026",
+        "clock_in_time": "06:00:00", "clock_out_time": "16:00:00", "movement_name": "Ordinary", "hours": 8, "amount": 9600,
+    }
+    assert [d["deduction_name"] for d in found[4]] == ["Fixed A", "Mandatory", "Optional"] and found[4][0]["percent_text"] is None
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"EqualTo(employee_id,{DOC})") + plan.count(f"In(employee_id, [{DOC}") >= 5
+
+
+def test_readers_take_the_newest_run_of_their_inputs(spark):
+    job = f"runs-{os.urandom(4).hex()}"
+    assert published_run(spark, job) is None
+    for inputs, root in (("a", "/one"), ("b", "/two"), ("a", "/three"), ("b", "/four")):
+        publish_run(spark, job, inputs, root)
+    assert (published_run(spark, job), published_run(spark, job, "a"), published_run(spark, job, "c")) == ("/four", "/three", None)

@@ -4,7 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from payloom.plans.payroll import PayrollPlan
-from payloom.sources.xml_feed import read_xml_catalog, read_xml_feeds
+from payloom.sinks.xml_feed import write_xml_catalog, write_xml_feeds
+from payloom.sources.catalog import read_catalog
+from payloom.sources.feeds import Feeds
+from payloom.sources.xml_feed import import_xml, imported_payroll, read_xml_catalog, read_xml_feeds
 
 CATALOG = """<?xml version="1.0" encoding="utf-8"?>
 <Datos>
@@ -65,3 +68,33 @@ def test_catalog_and_feed(spark, tmp_path):
 
     earned = PayrollPlan(spark, catalog, feeds).earnings.collect()
     assert sorted((r.hours, r.amount) for r in earned) == [(2, Decimal("3600.0000")), (8, Decimal("9600.0000"))]
+
+
+def test_every_value_comes_back(spark, sf0001, tmp_path):
+    texts = ["  Ana  ", "", None, " ", "a\tb\nc\r\nd", "<b>&amp; \"'", "null", "José Ñandú 日本", "007", "2026-02-30", "a  b", "]]>", "-", "x" * 5000]
+    day, schema = dt.date(2026, 3, 5), "feed_file string, op_date date, pos int, document string"
+    hires = [("a b/1.xml", day, i, t, *[texts[(i + j) % len(texts)] for j in range(6)]) for i, t in enumerate(texts)]
+    columns = ["name", "position", "bank_account", "hire_date", "username", "password_digest"]
+    none = spark.createDataFrame([], schema + ", deduction_name string, fixed_amount string, shift_name string, week_start string, clock_in string, clock_out string")
+    ops = dict.fromkeys(("enrol", "unenrol", "shift", "punch"), none)
+    ops["hire"] = spark.createDataFrame(hires + hires[:3], schema + "".join(f", {c} string" for c in columns))
+    ops["termination"] = spark.createDataFrame([("a b/1.xml", day + dt.timedelta(i % 2), i // 2, "1") for i in range(24)] + [("2", day, 0, None)], schema)
+    days = [("a b/1.xml", day, 0), ("a b/1.xml", day, 1), ("a b/1.xml", day, 1), ("empty", day, 0)]
+    feeds = Feeds(spark.createDataFrame(days, "feed_file string, op_date date, day_pos int"), ops)
+
+    write_xml_feeds(feeds, f"{tmp_path}/feeds")
+    write_xml_catalog(read_catalog(spark, f"{sf0001}/payroll_catalog.parquet"), f"{tmp_path}/catalog")
+    found = import_xml(spark, f"{tmp_path}/catalog", f"{tmp_path}/feeds", f"{tmp_path}/tables")
+    assert sorted(map(str, found.where("kind = 'hire'").select("feed_file", "op_date", "pos", "document", *columns).collect())) == sorted(
+        map(str, ops["hire"].distinct().collect())
+    )
+    ended = found.where("kind = 'termination'").select("feed_file", "op_date", "pos", "document")
+    assert sorted(map(str, ended.collect())) == sorted(map(str, ops["termination"].collect()))
+    named = {("a b/1.xml", day), ("a b/1.xml", day + dt.timedelta(1)), ("2", day), ("empty", day)}
+    listed = found.where("kind = 'day'").collect()
+    assert len(listed) == 4 and {(r.feed_file, r.op_date) for r in listed} == named and {r.pos for r in listed} == {None}
+
+    catalog, stored = imported_payroll(spark, f"{tmp_path}/tables")
+    assert catalog.document.first() == spark.read.parquet(f"{sf0001}/payroll_catalog.parquet").select(catalog.document.columns).first()
+    assert stored.days.where("feed_file = 'a b/1.xml'").count() == 3 and stored.ops["hire"].count() == len(texts)
+    assert PayrollPlan(spark, catalog, stored).weeks.count() == 1
