@@ -12,6 +12,8 @@ default a new one below ``spark.checkpoint.dir``. They return what they stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from payloom.plans import corrections, portal, recompute
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks import feed_store, statements
 from payloom.sinks.runs import input_state, publish_run
-from payloom.sinks.store import ensure_checkpoint_dir, new_run_dir, write_table
+from payloom.sinks.store import append_new, ensure_checkpoint_dir, new_run_dir, work_root, write_table
 from payloom.rules import KINDS, Rules
 from payloom.sources.catalog import CATALOG_LISTS, load_catalog_rows, read_catalog
 from payloom.sources.feeds import first_operations, flag_first, operation_dates as feed_operation_dates, read_feeds
@@ -365,7 +367,8 @@ def access_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def build_audit_trail(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """The complete audit trail: feed operations, edits, sign-ins and portal access.
 
-    Stored as ``audit_trail`` by date of the event.
+    Appended to one table, ``audit_trail``, by date of the event. Events that it holds already aren't
+    stored again, so each run adds what is new since the last one over this folder.
     """
     p = plan(spark, input_dir)
     spans = reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months)
@@ -376,7 +379,8 @@ def build_audit_trail(spark: SparkSession, input_dir: str, root: str | None = No
         audit.access_audit(p.requests, spans, p.months),
     )
     dated = trail.withColumn("event_date", F.to_date("event_time"))
-    return _stored(dated, root or new_run_dir(spark, "audit"), "audit_trail", ["event_date"]).select(trail.columns)
+    root = root or f"{work_root(spark)}/payloom/audit/{hashlib.sha256(input_dir.encode()).hexdigest()[:16]}"
+    return append_new(dated, f"{root}/audit_trail", ["source", "source_id", "event_type_id"], ["event_date"]).select(trail.columns)
 
 
 # Analytics -----------------------------------------------------------------------

@@ -10,12 +10,13 @@ leaves nothing visible.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -74,11 +75,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.write.mode("errorifexists").parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` doesn't hold yet; return the table."""
+    new = df
+    try:
+        held = df.sparkSession.read.schema(df.schema).parquet(path).select(keys)
+        new = df.join(held, keys, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    cluster_for_write(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("partitions", T.ArrayType(T.StringType())),
+        T.StructField("schema", T.StringType()),  # of the rows, which an attempt without any doesn't show
     ]
 )
 
@@ -114,7 +129,7 @@ class VersionedTable:
             self.partition_column
         ).parquet(target)
         marker = self.spark.createDataFrame(
-            [(version, attempt, [str(p) for p in partitions])], _COMMIT_SCHEMA
+            [(version, attempt, [str(p) for p in partitions], df.schema.json())], _COMMIT_SCHEMA
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMITS}/{version}-{attempt}")
 
@@ -127,45 +142,29 @@ class VersionedTable:
                 return None
             raise
 
-    def committed_versions(self) -> list[str]:
+    def log(self, versions: list[str] | None = None) -> list[Row]:
+        """The commits of these versions, or all, oldest first: one small record per write."""
         commits = self.commits()
         if commits is None:
             return []
-        return sorted({r["version"] for r in commits.select("version").distinct().collect()})
-
-    def latest_attempts(self, max_version: str | None = None) -> dict[str, tuple[str, str]]:
-        """Partition value -> (version, attempt) holding its current rows.
+        if versions is not None:
+            commits = commits.where(F.col("version").isin(versions))
+        return sorted(commits.collect(), key=lambda r: (r["version"], r["attempt"]))
 
-        The commit log is one small marker per write, read as table metadata.
-        """
-        commits = self.commits()
-        if commits is None:
-            return {}
-        if max_version is not None:
-            commits = commits.where(F.col("version") <= F.lit(max_version))
-        latest: dict[str, tuple[str, str]] = {}
-        for row in commits.collect():
-            for part in row["partitions"] or []:
-                key = (row["version"], row["attempt"])
-                if part not in latest or key > latest[part]:
-                    latest[part] = key
-        return latest
-
-    def read(self, schema: T.StructType | None = None, max_version: str | None = None) -> DataFrame | None:
+    def read(self, schema: T.StructType | None = None, versions: list[str] | None = None) -> DataFrame | None:
         """Latest committed rows of every partition; None before the first commit.
 
         Only the attempt folders that hold current partitions are listed.
-        ``max_version`` ignores versions after it (not yet published).
+        With ``versions`` all others are ignored, such as those not yet published.
         """
-        latest = self.latest_attempts(max_version)
+        log = self.log(versions)
+        latest = {part: (r["version"], r["attempt"]) for r in log for part in r["partitions"] or []}
         if not latest:
             return None
-        attempts = sorted(set(latest.values()))
-        paths = [f"{self.path}/version={v}/attempt={a}" for v, a in attempts]
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        data = reader.parquet(*paths)
+        paths = [f"{self.path}/version={v}/attempt={a}" for v, a in sorted(set(latest.values()))]
+        schema = schema or T.StructType.fromJson(json.loads(log[-1]["schema"]))
+        schema = T.StructType([*schema.fields, T.StructField("version", T.StringType()), T.StructField("attempt", T.StringType())])
+        data = self.spark.read.option("basePath", self.path).schema(schema).parquet(*paths)
         keep = self.spark.createDataFrame(
             [(part, v, a) for part, (v, a) in latest.items()], "_part string, _version string, _attempt string"
         )

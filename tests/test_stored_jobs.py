@@ -31,5 +31,7 @@ def test_audit_trail_by_date(spark, sf0001, tmp_path):
     trail = jobs.build_audit_trail(spark, sf0001, str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/audit_trail")
     assert same(trail, stored.select(trail.columns))
+    held = stored.count()
+    assert jobs.build_audit_trail(spark, sf0001, str(tmp_path)).count() == held
     attempts = spark.read.parquet(f"{sf0001}/login_attempts.parquet").count()
-    assert stored.count() > attempts and stored.where(F.col("event_date") != F.to_date("event_time")).isEmpty()
+    assert held > attempts and stored.where(F.col("event_date") != F.to_date("event_time")).isEmpty()

@@ -24,7 +24,7 @@ def test_versioned_table_replaces_partitions(spark):
         return sorted((str(r["day"]), r["v"]) for r in df.collect())
 
     assert rows(table.read()) == [("2026-01-01", 1), ("2026-01-02", 20)]
-    as_of_first = rows(table.read(max_version="b000000000001"))
+    as_of_first = rows(table.read(versions=["b000000000001"]))
     assert as_of_first == [("2026-01-01", 1), ("2026-01-02", 2)]
     # A retried version supersedes its earlier attempt instead of adding to it.
     table.write(second, "b000000000002", ["2026-01-02"])

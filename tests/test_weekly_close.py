@@ -17,6 +17,7 @@ from decimal import Decimal
 import pytest
 
 from payloom.plans import jobs, recompute
+from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.portal import serve_statement_requests
 from payloom.sinks.runs import published_run, publish_run
 
@@ -159,3 +160,30 @@ def test_readers_take_the_newest_run_of_their_inputs(spark):
     for inputs, root in (("a", "/one"), ("b", "/two"), ("a", "/three"), ("b", "/four")):
         publish_run(spark, job, inputs, root)
     assert (published_run(spark, job), published_run(spark, job, "a"), published_run(spark, job, "c")) == ("/four", "/three", None)
+
+
+def test_a_day_shows_whole_or_not_at_all(spark, week_dir, tmp_path, monkeypatch):
+    p = jobs.plan(spark, week_dir)
+    store = IncrementalPayroll(spark, str(tmp_path / "store"), p.catalog)
+
+    def gross():
+        return {r.week_start: r.gross for r in store.weekly_sheets().collect()}
+
+    store.bootstrap(p.feeds, D(2026, 3, 9))
+    before = gross()
+    assert before == {D(2026, 3, 6): Decimal("24000")}
+    with pytest.raises(ValueError):
+        store.bootstrap(p.feeds, D(2026, 3, 9))
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_record_applied", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            store.apply_day(p.feeds, D(2026, 3, 10))
+    assert gross() == before
+    store.apply_day(p.feeds, D(2026, 3, 11))  # the 10th, stopped midway, stays out
+    assert gross() == {D(2026, 3, 6): Decimal("33600")}
+    once = [sorted(map(str, t.read(versions=store._visible()).collect())) for t in (store.weekly, store.earnings, store.outcomes, store.monthly)]
+    store.apply_day(p.feeds, D(2026, 3, 11))
+    assert once == [sorted(map(str, t.read(versions=store._visible()).collect())) for t in (store.weekly, store.earnings, store.outcomes, store.monthly)]
+    with pytest.raises(ValueError):
+        store.apply_day(p.feeds, D(2026, 3, 10))
