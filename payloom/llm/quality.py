@@ -73,7 +73,7 @@ def common_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_documents: i
     """One row per host: the hashes of its boilerplate ``lines``.
 
     Counts the distinct documents of each host that hold a line, and takes the share of all its
-    distinct documents. A document is told apart by the least hash among its own lines, those that
+    distinct documents. A document is told apart by the hashes of all its own lines, those that
     at most ``min_documents`` texts of the host hold. Where such lines have under a tenth of its
     words, it is a copy or near copy of others, and the least hash among its frequent lines, which
     copies share, stands for all of them. Texts without words are no documents here.
@@ -85,7 +85,7 @@ def common_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_documents: i
     frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > min_documents).drop("n").withColumn("frequent", F.lit(True))
     marked = stored(lines.join(frequent, ["host", "line"], "left").withColumn("own", F.col("frequent").isNull()).drop("frequent"))
     own_words = F.sum(F.when(F.col("own"), F.col("n_words")).otherwise(0))
-    told = F.when(own_words >= MIN_LEFT * F.sum("n_words"), F.min(F.when(F.col("own"), F.col("line")))).otherwise(F.min(F.when(~F.col("own"), F.col("line"))))
+    told = F.when(own_words >= MIN_LEFT * F.sum("n_words"), F.bit_xor(F.when(F.col("own"), F.col("line")))).otherwise(F.min(F.when(~F.col("own"), F.col("line"))))
     documents = stored(marked.groupBy("host", "doc").agg(F.coalesce(told, F.min("line")).alias("document")))
     counts = (
         marked.filter("not own").select("host", "doc", "line").join(documents, ["host", "doc"])

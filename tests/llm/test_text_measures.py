@@ -76,6 +76,17 @@ def test_boilerplate_that_comes_in_sets(spark):
     assert [len(r.common) for r in quality.common_lines(docs).collect()] == [6], "copies of one page don't hide them"
 
 
+def test_documents_that_share_rare_lines_count_each(spark):
+    def text(i: int) -> str:
+        shared = "\n".join(f"line {n} of the twelve texts in group {i // 12}" for n in range(8))
+        return f"all rights kept here\n{shared}\nthe story number {i} has words of its own"
+
+    docs = spark.createDataFrame([(i, text(i), "a") for i in range(48)], "doc_id long, text string, source string")
+    plain = {line for line in text(0).split("\n") if sum(line in text(i).split("\n") for i in range(48)) > 16}
+    found = quality.common_lines(docs, min_documents=16).collect()
+    assert len(plain) == 1 and [len(r.common) for r in found] == [1]
+
+
 def test_token_counts_and_cache(spark, documents, given, tmp_path):
     from tokenizers import Tokenizer
 
