@@ -29,6 +29,20 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that may go without an end tag: what a start tag ends, unless one of the last stands between.
+PARAGRAPH = (frozenset({"p"}), frozenset("button caption object table td th".split()))
+IMPLIED_ENDS = {name: PARAGRAPH for name in """address article aside blockquote center details dialog div dl fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre search section summary table ul""".split()} | {
+    "li": (frozenset({"li"}), frozenset({"ul", "ol", "menu"})),
+    "dt": (frozenset({"dt", "dd"}), frozenset({"dl"})),
+    "dd": (frozenset({"dt", "dd"}), frozenset({"dl"})),
+    "td": (frozenset({"td", "th"}), frozenset({"tr", "table"})),
+    "th": (frozenset({"td", "th"}), frozenset({"tr", "table"})),
+    "tr": (frozenset({"tr"}), frozenset({"table"})),
+    "tbody": (frozenset({"thead", "tbody"}), frozenset({"table"})),
+    "tfoot": (frozenset({"thead", "tbody"}), frozenset({"table"})),
+    "option": (frozenset({"option"}), frozenset({"datalist"})),
+}
 #: Elements that tell what their text is for, beside class names, ids and roles.
 SECTIONS = frozenset("article aside button dialog fieldset figcaption footer form header main menu nav section title".split())
 #: Names that mark text around an article, before any page is seen.
@@ -54,8 +68,13 @@ class Piece:
 
 
 def pieces(page: str) -> Iterator[Piece]:
-    """The texts of a page in order. Unclosed elements end with the one around them."""
+    """The texts of a page in order.
+
+    Paragraphs, list items and table cells without an end tag end where the next one or a block
+    starts; other unclosed elements end with the one around them.
+    """
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
     names: tuple[str, ...] = ()
     tags, breaks, at = [], True, 0
     for m in MARKUP.finditer(page):
@@ -71,6 +90,14 @@ def pieces(page: str) -> Iterator[Piece]:
         name = name.lower()
         tags.append(name)
         breaks |= name not in INLINE and name != "br"
+        if not closing and name in IMPLIED_ENDS:
+            ended, shields = IMPLIED_ENDS[name]
+            if any(opened[x] for x in ended):
+                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ended or stack[i][0] in shields), 0)
+                if stack[depth][0] in ended:
+                    names = stack[depth][1]
+                    opened.subtract(x for x, _ in stack[depth:])
+                    del stack[depth:]
         if name in VOID:
             continue
         if not closing:
@@ -78,10 +105,13 @@ def pieces(page: str) -> Iterator[Piece]:
             if attributes and "=" in attributes:
                 own += [w for x in NAMES.findall(attributes) for w in "".join(x).lower().split()]
             stack.append((name, names))
-            names = names + tuple(own) if own else names
-        elif any(name == x for x, _ in stack):
+            opened[name] += 1
+            if own and names[-len(own) :] != tuple(own):  # the same names again tell nothing new
+                names = names + tuple(own)
+        elif opened[name]:
             while (top := stack.pop())[0] != name:
-                pass
+                opened[top[0]] -= 1
+            opened[name] -= 1
             names = top[1]
     if (text := page[at:]).strip():
         yield Piece(text, names, tags, breaks)
@@ -117,10 +147,10 @@ class Weights:
         return Weights(ChainMap(names, self.names), ChainMap(rare.tags, self.tags))
 
     def word(self, names: tuple[str, ...]) -> float:
-        """The innermost telling name decides; a header or title inside an article belongs to it."""
+        """The innermost telling name decides; a header or title inside an article's region belongs to it."""
         for i in range(len(names) - 1, -1, -1):
             weight = self.names.get(names[i], 0.0)
-            if abs(weight) >= 0.5 and not (names[i] in ("header", "title") and "article" in names[:i]):
+            if abs(weight) >= 0.5 and not (names[i] in ("header", "title") and WITHIN.intersection(names[:i])):
                 return weight
         return 0.5
 

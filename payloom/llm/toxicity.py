@@ -19,8 +19,8 @@ SAMPLE = 20_000
 #: Lengths in bytes of the word beginnings that may turn out to be insulting stems.
 STEMS = (4, 5, 6, 7, 8)
 #: A stem needs so many toxic texts, this share of all toxic ones, and this share of those that hold it.
+#: The second bounds the number of stems by the words of a mean text of the sample.
 MIN_TOXIC, MIN_SUPPORT, MIN_SHARE = 3, 0.015, 0.95
-MOST_STEMS = 20_000
 
 #: Words that play a part in the grammar, in four languages.
 INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 4, 8, 16
@@ -28,11 +28,11 @@ PARTS = {
     INSULT: "idiot idiots moron morons scum stupid worthless pathetic loser losers imbecile cretin bastard bitch asshole idiota estúpido imbécil crétin connard salaud dummkopf arschloch",
     THREAT: "kill murder hurt stab strangle destroy töten umbringen tuer matar",
     TARGET: "you your he she they them we us du dich ihr sie tu vous toi ils tú usted ellos",
-    NEGATION: "not no never isn't aren't nicht kein nie pas jamais nunca jamás",
+    NEGATION: "not no never isn aren wasn weren don doesn didn ain isn’t aren’t wasn’t weren’t don’t doesn’t didn’t ain’t nicht kein nie pas jamais nunca jamás",
     REPORT: "said says called quoted reported sagte nannte dit appelé dijo llamó",
 }
 #: How surely a matched clause makes a document toxic, before labels are seen, and the weight of that.
-SURE, NEGATED, REPORTED, PRIOR = 0.8, 0.25, 0.4, 4.0
+SURE, UNTARGETED, NEGATED, REPORTED, PRIOR = 0.8, 0.1, 0.1, 0.4, 4.0
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -41,7 +41,7 @@ def _hashes(words: list[str]) -> np.ndarray:
 
 
 def _parts() -> tuple[np.ndarray, np.ndarray]:
-    words = [(w, part) for part, text in PARTS.items() for w in text.split() if "'" not in w]
+    words = [(w, part) for part, text in PARTS.items() for w in text.split()]
     hashes, parts = _hashes([w for w, _ in words]), np.array([p for _, p in words])
     order = np.argsort(hashes)
     return hashes[order], parts[order]
@@ -71,7 +71,9 @@ class Grammar:
         """The text of each matched clause, and the parts it holds.
 
         A clause matches with an insult, or with a threat and its target. Words between two stops
-        form a clause; negation, report and target change what the match means.
+        form a clause. It is read from left to right: a negation or a report changes the insults and
+        threats that follow, so one that comes after the first of them is passed over. A target
+        counts on either side. "Isn't" is read as the words "isn" and "t".
         """
         hashes = texts.hashes()
         words, parts = _parts()
@@ -86,7 +88,10 @@ class Grammar:
         if not len(some):
             return owner[:0], role[:0]
         first = np.flatnonzero(np.diff(clause[some], prepend=-1) != 0)
-        held = np.bitwise_or.reduceat(role[some], first)
+        sizes = np.diff(np.append(first, len(some)))
+        attacks = np.where(role[some] & (INSULT | THREAT) > 0, np.arange(len(some)), len(some))
+        late = np.arange(len(some)) > np.repeat(np.minimum.reduceat(attacks, first), sizes)
+        held = np.bitwise_or.reduceat(np.where(late, role[some] & ~(NEGATION | REPORT), role[some]), first)
         match = (held & INSULT > 0) | (held & (THREAT | TARGET) == THREAT | TARGET)
         return owner[some[first[match]]], held[match]
 
@@ -100,8 +105,8 @@ class Grammar:
 
 def _prior() -> np.ndarray:
     held = np.arange(32)
-    sure = np.full(32, SURE)
-    sure[held & REPORT > 0] = REPORTED
+    sure = np.where(held & TARGET > 0, SURE, UNTARGETED)
+    sure[held & REPORT > 0] = np.minimum(sure, REPORTED)[held & REPORT > 0]
     sure[held & NEGATION > 0] = NEGATED
     return sure
 
@@ -135,7 +140,7 @@ def fit_grammar(labelled: DataFrame, sample: int = SAMPLE) -> Grammar:
         rows.mapInArrow(count_stems, "stem long, bad long, n long")
         .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
         .filter((F.col("bad") >= support) & (F.col("bad") >= MIN_SHARE * F.col("n")))
-        .orderBy(F.desc("bad"), "stem").limit(MOST_STEMS).select("stem").toArrow()
+        .select("stem").toArrow()
     )
     grammar = Grammar(np.sort(stems["stem"].to_numpy().view(np.uint64)), _prior())
     shipped = spark.sparkContext.broadcast(grammar)

@@ -1,8 +1,12 @@
 """Articles of made-up pages, and toxicity on held-out labels."""
 
+import numpy as np
+import pyarrow as pa
+
 from payloom.llm import main_text
 from payloom.llm.main_text import extract_main_text
-from payloom.llm.toxicity import fit_grammar, score_toxicity
+from payloom.llm.toxicity import Grammar, _prior, fit_grammar, score_toxicity
+from payloom.llm.words import ALPHANUMERIC, Texts
 
 
 def test_articles(spark):
@@ -35,3 +39,18 @@ def test_toxicity_of_held_out_documents(spark, sf0001):
     assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.02 * len(clean)
     odd = score_toxicity(spark.createDataFrame([(None,), ("",)], "text string"), fit_grammar(docs.limit(0))).collect()
     assert [r.score for r in odd] == [0.0, 0.0]
+
+
+def test_elements_without_end_tags():
+    weights = main_text.Weights.of({})
+    assert main_text.extract('<article><p class="promo">Buy now<p>The story goes on here<ul><li class="ad">Offer<li>A point</ul></article>', weights) == "The story goes on here\nA point"
+    assert main_text.extract('<div class="content"><h1 class="title">Headline</h1><p>The story</p></div>', weights) == "Headline\nThe story"
+    table = '<div class="content"><table><tr><td class="ad">Offer<td>One<tr><td>Two<table><tr><td>Inner</table>Three</table></div>'
+    assert main_text.extract(table, weights) == "One\nTwo\nInner\nThree"
+
+
+def test_clauses_are_read_in_order():
+    texts = ["The stupid printer jammed.", "You are an idiot.", "You aren't an idiot.", "You idiot, not again.", "She said you are an idiot.", "I will kill the process.", "I will kill you."]
+    printer, insult, negated, late, reported, process, threat = Grammar(np.zeros(0, np.uint64), _prior()).score(Texts(pa.array(texts), ALPHANUMERIC, lower=True))
+    assert printer < 0.3 and negated < 0.3 and process == 0
+    assert insult == late == threat > 0.7 and printer < reported < insult
