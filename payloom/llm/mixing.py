@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payloom.llm.frames import keeps_columns
+
 #: Relative weights dealt to the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
 #: No source is repeated more often than this.
@@ -88,6 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
     )
 
 
+@keeps_columns
 def draw_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
     """The mix itself: a row for each ``epoch`` (from 1) in which a document is taken.
 

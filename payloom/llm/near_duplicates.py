@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.llm.frames import keeps_columns
 from payloom.llm.groups import connected, found_here, maybe_seen, seen_bits, signatures, similar_groups, whole_groups
 from payloom.llm.shared import stored
 from payloom.llm.words import ALPHANUMERIC, Texts, fold, mix, slices
@@ -150,6 +151,7 @@ def join_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     return _classes(docs, threshold).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """All columns of one document of each class: the one with the least id, those without last.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.llm.frames import add_columns
+from payloom.llm.frames import add_columns, keeps_columns
 from payloom.llm.shared import stored
 from payloom.llm.words import SPACED, ByteValues, Texts, covered, fold, mix, per_text
 
@@ -149,6 +149,7 @@ def _without(texts: Texts, lines: Lines, common: np.ndarray, column: pa.Array) -
     return kept
 
 
+@keeps_columns
 def assess_quality(docs: DataFrame, with_text: bool = False, max_share: float = MAX_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every row with its measures, ``base_failed`` and ``kept``.
 
