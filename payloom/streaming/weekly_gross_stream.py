@@ -1,12 +1,15 @@
 """Weekly gross pay and hours per employee over a stream of earnings lines.
 
-Lines are bucketed into tumbling seven-day windows that start on Fridays
-(``window(op_date, "7 days", startTime="1 day")``: the epoch is a Thursday).
-Each micro-batch folds its own lines into partial sums per employee and week
-and commits them under its batch id. The running result is the sum of all
-committed partials, so a line arriving weeks late still counts, no state
-grows in memory, and a batch replayed after a restart replaces its own
-partials instead of adding them twice.
+A stateful aggregation holds one running total per employee and pay week, so a
+micro-batch costs what its own lines cost. The state has no watermark: a line that
+arrives weeks late still counts. Each batch stores the totals that it changed under
+its batch id, and a batch replayed after a restart starts from the state before it
+and replaces what it stored, so nothing counts twice. The result is the newest
+total of every employee and week.
+
+State is kept by Spark's state store; for many employees set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps it on disk instead of in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ LINE_SCHEMA = (
 )
 
 
-def weekly_partials(lines: DataFrame) -> DataFrame:
+def weekly_totals(lines: DataFrame) -> DataFrame:
     """Gross and hours by category per employee and Friday-to-Thursday week."""
 
     def hours(movement: int):
@@ -49,18 +52,18 @@ class WeeklyGrossStream:
         self.spark = spark
         self.lines_dir = lines_dir
         self.root = root.rstrip("/")
-        self.partials = VersionedTable(spark, f"{self.root}/partials", "batch")
+        self.totals = VersionedTable(spark, f"{self.root}/totals", "batch")
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def store_changed(self, totals: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id:012d}"
-        self.partials.write(weekly_partials(batch).withColumn("batch", F.lit(version)), version, [version])
+        self.totals.write(totals.withColumn("batch", F.lit(version)), version, [version])
 
     def run(self, files_per_batch: int = 1, stop_after_batches: int | None = None) -> None:
+        lines = self.spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(self.lines_dir)
         query = (
-            self.spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(self.lines_dir)
-            .writeStream.foreachBatch(self.process_batch)
+            weekly_totals(lines)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store_changed)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -73,16 +76,13 @@ class WeeklyGrossStream:
         query.stop()
 
     def weekly_gross(self) -> DataFrame:
-        partials = self.partials.read()
-        if partials is None:
+        totals = self.totals.read()
+        if totals is None:
             return self.spark.createDataFrame(
                 [],
                 "employee_id string, week_start date, gross decimal(19,4), ordinary_hours bigint, "
                 "overtime_hours bigint, double_hours bigint",
             )
-        return partials.groupBy("employee_id", "week_start").agg(
-            money_sum(F.col("gross")).alias("gross"),
-            F.sum("ordinary_hours").cast("bigint").alias("ordinary_hours"),
-            F.sum("overtime_hours").cast("bigint").alias("overtime_hours"),
-            F.sum("double_hours").cast("bigint").alias("double_hours"),
-        )
+        values = ["gross", "ordinary_hours", "overtime_hours", "double_hours"]
+        newest = totals.groupBy("employee_id", "week_start").agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        return newest.select("employee_id", "week_start", "newest.*")

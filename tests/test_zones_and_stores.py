@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import parse_date, parse_timestamp, text_clock, text_iso_instant
 from payloom.sinks.store import VersionedTable, write_table
-from payloom.streaming.weekly_gross_stream import LINE_SCHEMA, weekly_partials
+from payloom.streaming.weekly_gross_stream import LINE_SCHEMA, weekly_totals
 
 
 @pytest.fixture(params=["UTC", "America/Costa_Rica", "America/New_York", "Asia/Tokyo"])
@@ -28,7 +28,7 @@ def test_clock_text_is_as_delivered(spark, zone):
 def test_weeks_run_from_friday(spark, zone):
     days = [date(2026, 3, 5), date(2026, 3, 6), date(2026, 3, 12)]
     lines = spark.createDataFrame([("1", d, None, 1, 8, None) for d in days], LINE_SCHEMA)
-    found = {r.week_start: r.ordinary_hours for r in weekly_partials(lines).collect()}
+    found = {r.week_start: r.ordinary_hours for r in weekly_totals(lines).collect()}
     assert found == {date(2026, 2, 27): 8, date(2026, 3, 6): 16}
 
 
