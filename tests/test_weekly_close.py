@@ -18,6 +18,7 @@ import pytest
 
 from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
+from payloom.plans.payroll import PayrollPlan
 from payloom.plans.portal import serve_statement_requests
 from payloom.sinks.runs import published_run, publish_run
 
@@ -187,3 +188,26 @@ def test_a_day_shows_whole_or_not_at_all(spark, week_dir, tmp_path, monkeypatch)
     assert once == [sorted(map(str, t.read(versions=store._visible()).collect())) for t in (store.weekly, store.earnings, store.outcomes, store.monthly)]
     with pytest.raises(ValueError):
         store.apply_day(p.feeds, D(2026, 3, 10))
+
+
+#: The tables that jobs compute, by job.
+FRAMES = {
+    "earnings_ledger": lambda p: p.earnings,
+}
+
+
+def broadcasts_of_operations(df) -> int:
+    """How many broadcast sides read a feed of operations, which all have a ``document``."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = 0
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            found += any("FileScan" in below and "document#" in below for below in lines[i:end])
+    return found
+
+
+@pytest.mark.parametrize("name", FRAMES)
+def test_growing_tables_are_not_broadcast(spark, week_dir, name):
+    assert broadcasts_of_operations(FRAMES[name](PayrollPlan.from_directory(spark, week_dir))) == 0
