@@ -16,6 +16,7 @@ from decimal import Decimal
 
 import pytest
 
+from payloom.operators import analytics
 from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.payroll import PayrollPlan
@@ -192,6 +193,7 @@ def test_a_day_shows_whole_or_not_at_all(spark, week_dir, tmp_path, monkeypatch)
 
 #: The tables that jobs compute, by job.
 FRAMES = {
+    "bank_payment_file": lambda p: analytics.bank_payment_file(p.closed_weeks, p.current_records),
     "earnings_ledger": lambda p: p.earnings,
 }
 
@@ -208,6 +210,11 @@ def broadcasts_of_operations(df) -> int:
     return found
 
 
+@pytest.fixture(scope="module")
+def week_plan(spark, week_dir):
+    return PayrollPlan.from_directory(spark, week_dir)
+
+
 @pytest.mark.parametrize("name", FRAMES)
-def test_growing_tables_are_not_broadcast(spark, week_dir, name):
-    assert broadcasts_of_operations(FRAMES[name](PayrollPlan.from_directory(spark, week_dir))) == 0
+def test_growing_tables_are_not_broadcast(week_plan, name):
+    assert broadcasts_of_operations(FRAMES[name](week_plan)) == 0
