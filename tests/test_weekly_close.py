@@ -16,7 +16,7 @@ from decimal import Decimal
 
 import pytest
 
-from payloom.operators import analytics
+from payloom.operators import analytics, audit, reports
 from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.payroll import PayrollPlan
@@ -194,6 +194,12 @@ def test_a_day_shows_whole_or_not_at_all(spark, week_dir, tmp_path, monkeypatch)
 #: The tables that jobs compute, by job.
 FRAMES = {
     "bank_payment_file": lambda p: analytics.bank_payment_file(p.closed_weeks, p.current_records),
+    "build_audit_trail": lambda p: audit.build_audit_trail(
+        audit.operation_audit(p),
+        audit.employee_edit_audit(p),
+        audit.classify_login_attempts(p.attempts, p.accounts),
+        audit.access_audit(p.requests, reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months), p.months),
+    ),
     "earnings_ledger": lambda p: p.earnings,
 }
 
