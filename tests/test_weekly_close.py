@@ -200,6 +200,7 @@ FRAMES = {
         audit.classify_login_attempts(p.attempts, p.accounts),
         audit.access_audit(p.requests, reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months), p.months),
     ),
+    "close_weeks": lambda p: p.closed_weeks,
     "earnings_ledger": lambda p: p.earnings,
 }
 
