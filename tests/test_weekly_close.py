@@ -201,6 +201,7 @@ FRAMES = {
         audit.access_audit(p.requests, reports.statement_span(p.weekly_sheets, p.monthly_sheets, p.months), p.months),
     ),
     "close_weeks": lambda p: p.closed_weeks,
+    "deduction_history_by_employee": lambda p: analytics.deduction_history_by_employee(p.intervals, p.charged, p.deduction_ledger),
     "earnings_ledger": lambda p: p.earnings,
 }
 
