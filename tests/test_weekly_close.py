@@ -203,6 +203,7 @@ FRAMES = {
     "close_weeks": lambda p: p.closed_weeks,
     "deduction_history_by_employee": lambda p: analytics.deduction_history_by_employee(p.intervals, p.charged, p.deduction_ledger),
     "deduction_ledger": lambda p: p.deduction_ledger,
+    "deduction_remittance_by_month": lambda p: analytics.deduction_remittance_by_month(p.deduction_ledger),
     "earnings_ledger": lambda p: p.earnings,
 }
 
