@@ -204,6 +204,7 @@ FRAMES = {
     "deduction_history_by_employee": lambda p: analytics.deduction_history_by_employee(p.intervals, p.charged, p.deduction_ledger),
     "deduction_ledger": lambda p: p.deduction_ledger,
     "deduction_remittance_by_month": lambda p: analytics.deduction_remittance_by_month(p.deduction_ledger),
+    "double_time_by_date": lambda p: analytics.double_time_by_date(p.clocked_earnings, p.catalog),
     "earnings_ledger": lambda p: p.earnings,
 }
 
