@@ -206,6 +206,7 @@ FRAMES = {
     "deduction_remittance_by_month": lambda p: analytics.deduction_remittance_by_month(p.deduction_ledger),
     "double_time_by_date": lambda p: analytics.double_time_by_date(p.clocked_earnings, p.catalog),
     "earnings_ledger": lambda p: p.earnings,
+    "earnings_ledger_keep_all": lambda p: PayrollPlan(p.spark, p.catalog, p.feeds, keep_all_punches=True).earnings,
 }
 
 
