@@ -207,6 +207,7 @@ FRAMES = {
     "double_time_by_date": lambda p: analytics.double_time_by_date(p.clocked_earnings, p.catalog),
     "earnings_ledger": lambda p: p.earnings,
     "earnings_ledger_keep_all": lambda p: PayrollPlan(p.spark, p.catalog, p.feeds, keep_all_punches=True).earnings,
+    "export_statement_json": lambda p: reports.weekly_deduction_detail(p.deduction_ledger, p.catalog, ordered=False),
 }
 
 
