@@ -208,6 +208,7 @@ FRAMES = {
     "earnings_ledger": lambda p: p.earnings,
     "earnings_ledger_keep_all": lambda p: PayrollPlan(p.spark, p.catalog, p.feeds, keep_all_punches=True).earnings,
     "export_statement_json": lambda p: reports.weekly_deduction_detail(p.deduction_ledger, p.catalog, ordered=False),
+    "hours_by_employee_month": lambda p: analytics.hours_by_employee_month(p.earnings),
 }
 
 
