@@ -16,7 +16,7 @@ from decimal import Decimal
 
 import pytest
 
-from payloom.operators import analytics, audit, reports
+from payloom.operators import analytics, audit, journal, reports
 from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.payroll import PayrollPlan
@@ -209,6 +209,7 @@ FRAMES = {
     "earnings_ledger_keep_all": lambda p: PayrollPlan(p.spark, p.catalog, p.feeds, keep_all_punches=True).earnings,
     "export_statement_json": lambda p: reports.weekly_deduction_detail(p.deduction_ledger, p.catalog, ordered=False),
     "hours_by_employee_month": lambda p: analytics.hours_by_employee_month(p.earnings),
+    "payroll_journal": lambda p: journal.payroll_journal(p.closed_weeks, p.earnings, p.deduction_ledger, p.weeks, p.accepted_hires),
 }
 
 
