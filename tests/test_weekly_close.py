@@ -210,6 +210,7 @@ FRAMES = {
     "export_statement_json": lambda p: reports.weekly_deduction_detail(p.deduction_ledger, p.catalog, ordered=False),
     "hours_by_employee_month": lambda p: analytics.hours_by_employee_month(p.earnings),
     "payroll_journal": lambda p: journal.payroll_journal(p.closed_weeks, p.earnings, p.deduction_ledger, p.weeks, p.accepted_hires),
+    "payroll_recompute": lambda p: p.monthly_totals,
 }
 
 
