@@ -211,6 +211,7 @@ FRAMES = {
     "hours_by_employee_month": lambda p: analytics.hours_by_employee_month(p.earnings),
     "payroll_journal": lambda p: journal.payroll_journal(p.closed_weeks, p.earnings, p.deduction_ledger, p.weeks, p.accepted_hires),
     "payroll_recompute": lambda p: p.monthly_totals,
+    "percent_deductions": lambda p: p.percent_deductions,
 }
 
 
