@@ -21,6 +21,7 @@ from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.payroll import PayrollPlan
 from payloom.plans.portal import serve_statement_requests
+from payloom.sinks.feed_store import typed_feed
 from payloom.sinks.runs import published_run, publish_run
 
 D = dt.date
@@ -212,6 +213,7 @@ FRAMES = {
     "payroll_journal": lambda p: journal.payroll_journal(p.closed_weeks, p.earnings, p.deduction_ledger, p.weeks, p.accepted_hires),
     "payroll_recompute": lambda p: p.monthly_totals,
     "percent_deductions": lambda p: p.percent_deductions,
+    "ingest_operation_feed": lambda p: typed_feed(p.feeds, "shift"),
 }
 
 
