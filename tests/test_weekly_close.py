@@ -214,6 +214,7 @@ FRAMES = {
     "payroll_recompute": lambda p: p.monthly_totals,
     "percent_deductions": lambda p: p.percent_deductions,
     "ingest_operation_feed": lambda p: typed_feed(p.feeds, "shift"),
+    "labour_cost_by_position_month": lambda p: analytics.labour_cost_by_position_month(p.earnings, p.accepted_hires),
 }
 
 
