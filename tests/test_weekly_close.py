@@ -215,6 +215,7 @@ FRAMES = {
     "percent_deductions": lambda p: p.percent_deductions,
     "ingest_operation_feed": lambda p: typed_feed(p.feeds, "shift"),
     "labour_cost_by_position_month": lambda p: analytics.labour_cost_by_position_month(p.earnings, p.accepted_hires),
+    "late_punch_corrections": lambda p: p.with_tables(weekly_sheets=p.weekly_sheets.where("is_closed")).closed_weeks,
 }
 
 
