@@ -218,6 +218,7 @@ FRAMES = {
     "late_punch_corrections": lambda p: p.with_tables(weekly_sheets=p.weekly_sheets.where("is_closed")).closed_weeks,
     "late_punch_report": lambda p: analytics.late_punch_report(p.distinct_ops("punch"), audit.operation_outcomes(p)),
     "monthly_deduction_detail": lambda p: reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
+    "monthly_statements": lambda p: reports.monthly_statements(p.monthly_totals, p.months),
 }
 
 
