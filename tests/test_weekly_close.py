@@ -21,6 +21,7 @@ from payloom.plans import jobs, recompute
 from payloom.plans.incremental import IncrementalPayroll
 from payloom.plans.payroll import PayrollPlan
 from payloom.plans.portal import serve_statement_requests
+from payloom.rules import Rules
 from payloom.sinks.feed_store import typed_feed
 from payloom.sinks.runs import published_run, publish_run
 
@@ -219,6 +220,7 @@ FRAMES = {
     "late_punch_report": lambda p: analytics.late_punch_report(p.distinct_ops("punch"), audit.operation_outcomes(p)),
     "monthly_deduction_detail": lambda p: reports.monthly_deduction_detail(p.monthly_deductions, p.catalog),
     "monthly_statements": lambda p: reports.monthly_statements(p.monthly_totals, p.months),
+    "monthly_totals_contiguous": lambda p: p.with_rules(Rules(calendar="contiguous")).monthly_totals,
 }
 
 
