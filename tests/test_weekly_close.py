@@ -222,6 +222,7 @@ FRAMES = {
     "monthly_statements": lambda p: reports.monthly_statements(p.monthly_totals, p.months),
     "monthly_totals_contiguous": lambda p: p.with_rules(Rules(calendar="contiguous")).monthly_totals,
     "negative_net_weeks": lambda p: analytics.negative_net_weeks(p.closed_weeks),
+    "operation_audit": audit.operation_audit,
 }
 
 
