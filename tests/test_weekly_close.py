@@ -223,6 +223,7 @@ FRAMES = {
     "monthly_totals_contiguous": lambda p: p.with_rules(Rules(calendar="contiguous")).monthly_totals,
     "negative_net_weeks": lambda p: analytics.negative_net_weeks(p.closed_weeks),
     "operation_audit": audit.operation_audit,
+    "operation_outcomes": audit.operation_outcomes,
 }
 
 
