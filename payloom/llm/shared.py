@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,12 @@ def text_bytes(df: DataFrame, column: str = "text") -> int:
     return df.selectExpr(f"coalesce(sum(octet_length({column})), 0) AS n").first()["n"]
 
 
-def group_count(df: DataFrame, total_bytes: int, group_bytes: int = 8 << 20) -> int:
-    """How many hash groups keep each group near ``group_bytes`` and all tasks busy."""
+def group_count(df: DataFrame, total_bytes: int, group_bytes: int = 8 << 20, message_bytes: int = 4 << 10) -> int:
+    """How many hash groups keep each group near ``group_bytes`` and all tasks busy.
+
+    Groups that all write to each other send as many messages as the square of their number. It
+    stays below one for each ``message_bytes``, so messages grow no faster than the data; beyond
+    about 16 GB, groups grow with its square root instead.
+    """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * tasks, -(-total_bytes // group_bytes))
+    return max(1, min(max(2 * tasks, -(-total_bytes // group_bytes)), isqrt(total_bytes // message_bytes)))

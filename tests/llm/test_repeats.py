@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 from payloom.llm.repeats import remove_repeats
+from payloom.llm.shared import group_count
 
 
 def expected(rows):
@@ -50,3 +51,13 @@ def test_given_documents(spark, sf0001):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_messages_between_groups_grow_with_the_data(spark):
+    df, before = spark.range(1), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "211")
+    try:
+        for total in (0, 10**4, 10**8, 10**10, 10**12):
+            assert 1 <= group_count(df, total) ** 2 <= max(1, total / 4096)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
