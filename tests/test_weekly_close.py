@@ -227,15 +227,15 @@ FRAMES = {
 }
 
 
-def broadcasts_of_operations(df) -> int:
-    """How many broadcast sides read a feed of operations, which all have a ``document``."""
+def broadcasts_of_operations(df, column: str = "document") -> int:
+    """How many broadcast sides read a feed of operations, which all have a ``document``, or a file with ``column``."""
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
     found = 0
     for i, line in enumerate(lines):
         if "BroadcastExchange" in line:
             end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
-            found += any("FileScan" in below and "document#" in below for below in lines[i:end])
+            found += any("FileScan" in below and f"{column}#" in below for below in lines[i:end])
     return found
 
 
@@ -247,3 +247,10 @@ def week_plan(spark, week_dir):
 @pytest.mark.parametrize("name", FRAMES)
 def test_growing_tables_are_not_broadcast(week_plan, name):
     assert broadcasts_of_operations(FRAMES[name](week_plan)) == 0
+
+
+def test_stored_stages_are_not_broadcast(spark, week_dir, tmp_path):
+    p = PayrollPlan.from_directory(spark, week_dir)
+    recompute.payroll_recompute(p, str(tmp_path / "run"))
+    for df in (p.monthly_totals, audit.operation_outcomes(p), p.gross, audit.classify_login_attempts(p.attempts, p.accounts)):
+        assert broadcasts_of_operations(df, "employee_id") == 0
