@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import text_iso_date
 from payloom.sources.catalog import Catalog
-from payloom.sources.feeds import Feeds, distinct_operations
+from payloom.sources.feeds import Feeds
 from payloom.sources.xml_feed import CATALOG_ELEMENTS, DOCUMENT, OPERATION_ELEMENTS
 
 #: Characters with a meaning inside attributes, and what stands for them.
@@ -30,20 +30,20 @@ def _element(name: str, attributes: dict[str, Column]) -> Column:
     return F.concat(F.lit(f"<{name}"), *[written(a, v) for a, v in attributes.items()], F.lit("/>"))
 
 
-def write_xml_feeds(feeds: Feeds, path: str) -> None:
+def write_xml_feeds(feeds: Feeds, path: str, compression: str = "none") -> None:
     """One XML file for each feed file, in a ``feed_file=`` folder below ``path``.
 
     Days stand in date order, a line for each element. Every day element is kept, also repeated and
     empty ones, and dates that only operations name get one too. Operations of a kind are in ``pos`` order.
+    Compressed files (``gzip``) take about a tenth of the disk, but each is read by one task.
     """
 
     def lines(rows: DataFrame, text: Column, part: int, day: Column, pos: Column | int = 0, kind: int = 0) -> DataFrame:
         place = F.struct(day.alias("day"), F.lit(part).alias("part"), F.lit(kind).alias("kind"), F.lit(pos).cast("int").alias("pos"))
         return rows.select("feed_file", place.alias("place"), text.alias("value"))
 
-    operations = {kind: distinct_operations(feeds.ops[kind]) for kind in OPERATION_ELEMENTS}
     named = feeds.days.distinct().select("feed_file", "op_date")
-    dates = reduce(DataFrame.union, [rows.select("feed_file", "op_date") for rows in operations.values()], named).distinct()
+    dates = reduce(DataFrame.union, [rows.select("feed_file", "op_date") for rows in feeds.ops.values()], named).distinct()
     files, repeated = dates.select("feed_file").distinct(), named.groupBy("feed_file", "op_date").count().where("count > 1")
     day, opening = F.col("op_date"), F.concat(F.lit('<FechaOperacion Fecha="'), text_iso_date(F.col("op_date")), F.lit('">'))
     parts = [
@@ -55,9 +55,11 @@ def write_xml_feeds(feeds: Feeds, path: str) -> None:
     ]
     for i, (kind, (element, columns)) in enumerate(OPERATION_ELEMENTS.items()):
         attributes = {DOCUMENT: F.col("document")} | {attribute: F.col(c) for c, attribute in columns.items()}
-        parts.append(lines(operations[kind], _element(element, attributes), 2, day, F.col("pos"), i))
-    every = reduce(DataFrame.unionByName, parts).repartition("feed_file").sortWithinPartitions("feed_file", "place")
-    every.select("feed_file", "value").write.mode("errorifexists").partitionBy("feed_file").text(path)
+        parts.append(lines(feeds.ops[kind], _element(element, attributes), 2, day, F.col("pos"), i))
+    # Repeated deliveries share their place. They are dropped where a file is put together, so rows move only once.
+    every = reduce(DataFrame.unionByName, parts).repartition("feed_file").dropDuplicates(["feed_file", "place"])
+    ordered = every.sortWithinPartitions("feed_file", "place").select("feed_file", "value")
+    ordered.write.mode("errorifexists").partitionBy("feed_file").text(path, compression=compression)
 
 
 def write_xml_catalog(catalog: Catalog, path: str) -> None:

@@ -148,7 +148,8 @@ def import_xml(spark: SparkSession, catalog_path: str, feed_path: str, root: str
     catalog = read_catalog(spark, f"{root}/payroll_catalog.parquet")
     for name in CATALOG_LISTS:
         write_table(catalog.entries(name), f"{root}/catalog/{name}")
-    write_table(read_xml_rows(spark, feed_path), f"{root}/feed", ["kind"])
+    # Numbering the operations has gathered them by kind already: they are written from there.
+    read_xml_rows(spark, feed_path).write.mode("errorifexists").partitionBy("kind").parquet(f"{root}/feed")
     rows = spark.read.schema(landing_schema()).parquet(f"{root}/feed")
     columns = list(dict.fromkeys(["kind", *COMMON, *[c for kind in KINDS for c in FEED_ATTRIBUTES[kind]]]))
     days = rows.where("kind = 'day'").select(columns).distinct()

@@ -6,7 +6,7 @@ from decimal import Decimal
 from payloom.plans.payroll import PayrollPlan
 from payloom.sinks.xml_feed import write_xml_catalog, write_xml_feeds
 from payloom.sources.catalog import read_catalog
-from payloom.sources.feeds import Feeds
+from payloom.sources.feeds import FEED_ATTRIBUTES, Feeds
 from payloom.sources.xml_feed import import_xml, imported_payroll, read_xml_catalog, read_xml_feeds
 
 CATALOG = """<?xml version="1.0" encoding="utf-8"?>
@@ -98,3 +98,17 @@ def test_every_value_comes_back(spark, sf0001, tmp_path):
     assert catalog.document.first() == spark.read.parquet(f"{sf0001}/payroll_catalog.parquet").select(catalog.document.columns).first()
     assert stored.days.where("feed_file = 'a b/1.xml'").count() == 3 and stored.ops["hire"].count() == len(texts)
     assert PayrollPlan(spark, catalog, stored).weeks.count() == 1
+
+
+def test_compressed_files_come_back_with_repeated_deliveries_once(spark, tmp_path):
+    day, schema = dt.date(2026, 3, 5), "feed_file string, op_date date, pos int, document string"
+    ended = [("1", day, 0, "7"), ("1", day, 1, "8"), ("2", day, 0, "7")]
+    ops = {"termination": spark.createDataFrame(ended + ended, schema)}
+    for kind, columns in FEED_ATTRIBUTES.items():
+        ops.setdefault(kind, spark.createDataFrame([], schema + "".join(f", {c} string" for c in columns)))
+    days = spark.createDataFrame([("1", day, 0)], "feed_file string, op_date date, day_pos int")
+
+    write_xml_feeds(Feeds(days, ops), f"{tmp_path}/feeds", compression="gzip")
+    assert len(list((tmp_path / "feeds").glob("feed_file=*/*.gz"))) == 2
+    found = read_xml_feeds(spark, f"{tmp_path}/feeds").ops["termination"]
+    assert sorted(map(tuple, found.collect())) == ended
