@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payloom.plans import jobs
 from payloom.sources.catalog import read_catalog
-from payloom.sources.feeds import read_feeds, to_landing_rows
+from payloom.sources.feeds import landing_schema, read_feeds, to_landing_rows
 from payloom.streaming.feed_stream import FeedStream
 from payloom.streaming.weekly_gross_stream import LINE_SCHEMA, WeeklyGrossStream
 
@@ -56,3 +56,15 @@ def test_earnings_of_days_that_arrive_late_or_twice(spark, sf0001, tmp_path):
     batches = {"b0": {first}, "b1": {first + dt.timedelta(days=1)}}
     assert stream._state_before(cuts[1], "b000000000001", {"b000000000000": {first}})[1] == first
     assert stream._state_before(first, "b1", batches) == (None, None)
+
+
+def test_stored_feed_days_keep_each_kind_together(spark, tmp_path):
+    day, kinds = dt.date(2026, 3, 6), ["punch", "hire", "shift"]
+    rows = [{"kind": kinds[n % 3], "feed_file": "a.xml", "op_date": day, "pos": n, "document": str(n)} for n in range(30)]
+    landed = [tuple(r.get(c) for c in landing_schema().names) for r in rows]
+    spark.createDataFrame(landed, landing_schema()).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    stream = FeedStream(spark, f"{tmp_path}/landing", f"{tmp_path}/store")
+    stream.run()
+    stored = [r["kind"] for r in spark.read.parquet(stream.paths.raw).coalesce(1).select("kind").collect()]
+    assert stored == sorted(stored) and len(stored) == 30
+    assert stream.ingested_operations().count() == 30
